@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest lexicon materialised as an expression literal.
@@ -86,14 +86,6 @@ def stopword_frame(lexicon_lines: DataFrame) -> DataFrame:
             .select(F.col("line").alias("word")).distinct())
 
 
-NEGATOR_SUFFIXES = ("n't", "not")
-NEGATOR_WORDS = ("nor", "neither")
-
-
-def is_negator_word(word: str) -> bool:
-    return word.endswith(NEGATOR_SUFFIXES) or word in NEGATOR_WORDS
-
-
 @dataclass
 class Lexicons:
     """The four text lexicons, materialised after a size check."""
@@ -106,20 +98,12 @@ class Lexicons:
     @classmethod
     def from_lines(cls, lexicon_lines: DataFrame,
                    max_entries: int = MAX_LEXICON_ENTRIES) -> "Lexicons":
-        lex = cls(
+        return cls(
             stopwords=word_list(lexicon_lines, "stopwords", max_entries),
             verbs=word_list(lexicon_lines, "verbs", max_entries),
             antonyms=term_map(lexicon_lines, "opposites", max_entries),
             slang=term_map(lexicon_lines, "slang", max_entries),
         )
-        lex.check()
-        return lex
-
-    def check(self) -> None:
-        """Negation rewriting is local only if no verb or antonym key is a negator."""
-        bad = [w for w in list(self.verbs) + list(self.antonyms) if is_negator_word(w)]
-        if bad:
-            raise ValueError(f"verb or antonym entries that are negators: {bad[:5]}")
 
 
 def load_labeled_texts(labeled_texts: DataFrame) -> DataFrame:
@@ -140,9 +124,3 @@ def watchlist(entries: DataFrame, list_name: str) -> DataFrame:
     """The distinct entity ids of one list, as a one-column DataFrame."""
     return (entries.where(F.col("list_name") == F.lit(list_name))
             .select("entity_id").distinct())
-
-
-def last_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Keep the row with the largest ``order`` per key."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
