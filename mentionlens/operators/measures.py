@@ -187,15 +187,19 @@ def entity_daily_activity(posts: DataFrame, delta: float = 2.0) -> DataFrame:
         "n_positive", "n_negative")
 
 
-def approx_entity_user_reach(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per entity and UTC month: exact posts and HyperLogLog++ distinct users."""
+def approx_entity_user_reach(posts: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Per entity and UTC month: exact posts and HyperLogLog++ distinct users.
+
+    ``rsd`` sets the sketch size (0.02: 4,096 registers per group); small
+    groups are counted almost exactly by the sketch's linear-counting range.
+    """
     rows = exploded_entities(posts.withColumn("month", utc_month("posted_at")), ["month"])
     return rows.groupBy("entity_id", "month").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"))
 
 
-def approx_monthly_distinct_entities(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_monthly_distinct_entities(posts: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per UTC month: exact posts and HyperLogLog++ distinct entity ids, in one pass."""
     rows = posts.select(utc_month("posted_at").alias("month"),
                         F.posexplode_outer("mentions.entity_id").alias("pos_", "entity_id"))

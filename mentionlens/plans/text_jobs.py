@@ -19,12 +19,25 @@ from mentionlens.sources.lexicons import (Lexicons, lexicon_entries, load_labele
 from mentionlens.sources.tables import read_table
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over the cluster before CPU-heavy text work.
+
+    Text normalisation costs far more per row than reading it, so an input
+    with fewer splits than the cluster has cores is repartitioned first.  A
+    large input already has many splits and is left where it is (no shuffle).
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def _lexicons(spark: SparkSession, tables_dir: str) -> Lexicons:
     return Lexicons.from_lines(read_table(spark, tables_dir, "lexicon_lines"))
 
 
 def _texts(spark, tables_dir) -> DataFrame:
-    return read_table(spark, tables_dir, "labeled_texts").select("sample_id", "text")
+    return spread(read_table(spark, tables_dir, "labeled_texts").select("sample_id", "text"))
 
 
 def load_lexicons(spark, tables_dir) -> DataFrame:
@@ -87,16 +100,20 @@ def rebalance_training_set(spark, tables_dir, ham_fraction=D.HAM_FRACTION, seed=
     return spam.rebalance_training_set(load_training_texts(spark, tables_dir), ham_fraction, seed)
 
 
-def _training_features(spark, tables_dir, num_features) -> DataFrame:
-    lex = _lexicons(spark, tables_dir)
+def _training_features(spark, tables_dir, num_features, lex=None) -> DataFrame:
+    """Features of all training texts.
+
+    The training set is not spread: every training task holds dense per-label
+    sums over all buckets, so fewer tasks use less memory.
+    """
+    lex = lex or _lexicons(spark, tables_dir)
     return spam.featurize(load_training_texts(spark, tables_dir), lex, "text", num_features)
 
 
 def fit_spam_model(spark, tables_dir, num_features=D.NUM_FEATURES):
     """Fit the spam model on all training texts; returns ``(model, lexicons)``."""
     lex = _lexicons(spark, tables_dir)
-    feats = spam.featurize(load_training_texts(spark, tables_dir), lex, "text", num_features)
-    return spam.train_spam_model(feats), lex
+    return spam.train_spam_model(_training_features(spark, tables_dir, num_features, lex)), lex
 
 
 def train_spam_model(spark, tables_dir, out_dir: str | None = None,
@@ -111,7 +128,7 @@ def train_spam_model(spark, tables_dir, out_dir: str | None = None,
 def filter_spam(spark, tables_dir, num_features=D.NUM_FEATURES) -> DataFrame:
     """Crawl lines (8+ fields) predicted as ham, unchanged."""
     model, lex = fit_spam_model(spark, tables_dir, num_features)
-    lines = read_table(spark, tables_dir, "post_lines").select("line_id", "line")
+    lines = spread(read_table(spark, tables_dir, "post_lines").select("line_id", "line"))
     return spam.filter_spam(lines, model, lex, num_features)
 
 
@@ -119,7 +136,8 @@ def predicted_spam_counts(spark, tables_dir, num_features=D.NUM_FEATURES) -> Dat
     """Per UTC month of the valid crawl lines: lines, predicted ham, predicted spam."""
     use_utc(spark)
     model, lex = fit_spam_model(spark, tables_dir, num_features)
-    lines = valid_lines(read_table(spark, tables_dir, "post_lines")).select("month", "line", "text")
+    lines = valid_lines(spread(read_table(spark, tables_dir, "post_lines"))) \
+        .select("month", "line", "text")
     scored = spam.predict_ham(model, spam.featurize(lines, lex, "text", num_features))
     return scored.groupBy("month").agg(F.count(F.lit(1)).alias("n_lines"),
                                        F.count_if("is_ham").alias("n_ham"),
@@ -135,7 +153,7 @@ def spam_filter_and_index(spark, tables_dir, out_dir: str | None = None,
     """
     use_utc(spark)
     model, lex = fit_spam_model(spark, tables_dir, num_features)
-    lines = read_table(spark, tables_dir, "post_lines")
+    lines = spread(read_table(spark, tables_dir, "post_lines"))
     ham = spam.filter_spam(lines, model, lex, num_features)
     out = out_dir or fresh_folder(spark, "ham-by-month")
     index_lines(ham, out, "month", first, last)

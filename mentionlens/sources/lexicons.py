@@ -98,12 +98,19 @@ class Lexicons:
     @classmethod
     def from_lines(cls, lexicon_lines: DataFrame,
                    max_entries: int = MAX_LEXICON_ENTRIES) -> "Lexicons":
-        return cls(
-            stopwords=word_list(lexicon_lines, "stopwords", max_entries),
-            verbs=word_list(lexicon_lines, "verbs", max_entries),
-            antonyms=term_map(lexicon_lines, "opposites", max_entries),
-            slang=term_map(lexicon_lines, "slang", max_entries),
-        )
+        """Load all four dictionaries with one size-checked collect."""
+        rows = _checked_collect(lexicon_entries(lexicon_lines), 4 * max_entries, "lexicons")
+        lex = cls()
+        for r in rows:
+            if r.lexicon in ("stopwords", "verbs"):
+                getattr(lex, r.lexicon).append(r.term)
+            elif r.lexicon == "opposites":
+                lex.antonyms[r.term] = r.value
+            elif r.lexicon == "slang":
+                lex.slang[r.term] = r.value
+        lex.stopwords.sort()
+        lex.verbs.sort()
+        return lex
 
 
 def load_labeled_texts(labeled_texts: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ def spark():
     session = (SparkSession.builder.master("local[*]")
                .appName("mentionlens-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "4g")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
