@@ -130,16 +130,19 @@ def pair_attitude(posts: DataFrame, entity: str, stopwords=None,
                          ratio(F.coalesce("n_posts", F.lit(0)), t).alias("score")))
 
 
+def signed_from_pairs(pa: DataFrame, delta: float, k: int, positive: bool) -> DataFrame:
+    """Top-k by share score of a pair-attitude table, kept by sign."""
+    cond = (F.col("pair_attitude") >= F.lit(delta)) if positive \
+        else (F.col("pair_attitude") <= F.lit(-delta))
+    return top_k(pa.where(cond), k, "n_posts").select("other_id", "score", "rank")
+
+
 def signed_network(posts: DataFrame, entity: str, delta: float, k: int, positive: bool,
                    stopwords=None, match: str = "substring") -> DataFrame:
     """Top-k by share score of the pairs with ``pair_attitude >= delta`` (or
     ``<= -delta``).  T is taken before the threshold; at ``delta = 0`` a
     neutral pair is in both networks."""
-    pa = pair_attitude(posts, entity, stopwords, match)
-    cond = (F.col("pair_attitude") >= F.lit(delta)) if positive \
-        else (F.col("pair_attitude") <= F.lit(-delta))
-    kept = pa.where(cond)
-    return top_k(kept, k, "n_posts").select("other_id", "score", "rank")
+    return signed_from_pairs(pair_attitude(posts, entity, stopwords, match), delta, k, positive)
 
 
 def positive_network(posts, entity, delta=2.0, k=10, stopwords=None, match="substring"):

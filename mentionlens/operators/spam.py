@@ -85,9 +85,23 @@ def line_texts(lines: DataFrame) -> DataFrame:
     return lines.where(F.size(f) >= 8).withColumn("text", F.get(f, 7))
 
 
+def keep_flagged(df: DataFrame, flag: str, cols: list[str]) -> DataFrame:
+    """Rows of ``df`` whose ``flag`` is true, projected to ``cols``.
+
+    Written as a generator (one row for a true flag, none otherwise) instead
+    of a filter: the optimizer pushes a filter down through repartitions and
+    would evaluate the whole scoring chain before them, undoing any spreading
+    of the work; a generator stays where it is.
+    """
+    row = F.struct(*[F.col(c) for c in cols])
+    # A NULL array explodes to no rows.
+    kept = df.select(F.explode(F.when(F.col(flag), F.array(row))).alias("_kept"))
+    return kept.select("_kept.*")
+
+
 def filter_spam(lines: DataFrame, model: NaiveBayesModel, lexicons: Lexicons,
                 num_features: int = NUM_FEATURES) -> DataFrame:
     """The crawl lines predicted as ham, unchanged (all input columns kept)."""
     cols = lines.columns
     scored = predict_ham(model, featurize(line_texts(lines), lexicons, "text", num_features))
-    return scored.where("is_ham").select(*cols)
+    return keep_flagged(scored, "is_ham", cols)
