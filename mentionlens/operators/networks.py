@@ -101,8 +101,8 @@ def _rename_cond(keys: list[str]) -> Column:
     return cond
 
 
-def pair_attitude(posts: DataFrame, entity: str, stopwords=None,
-                  match: str = "substring") -> DataFrame:
+def pair_attitude(posts: DataFrame, entity: str, stopwords=None, match: str = "substring",
+                  max_broadcast: int = MAX_BROADCAST_CANDIDATES) -> DataFrame:
     """For each id x co-mentioned with ``entity``: shared posts, doubled mean
     attitude and share score.
 
@@ -121,7 +121,7 @@ def pair_attitude(posts: DataFrame, entity: str, stopwords=None,
                  .groupBy("other_id").agg(F.count(F.lit(1)).alias("n_posts"),
                                           F.sum("a").alias("sum_a")))
     else:
-        hits = substring_matches(_ce_groups(ce, []), cands, [])
+        hits = substring_matches(_ce_groups(ce, []), cands, [], max_broadcast)
         per = hits.groupBy("other_id").agg(F.sum("n").alias("n_posts"),
                                            F.sum("sum_a").alias("sum_a"))
     return (cands.join(per, "other_id", "left")

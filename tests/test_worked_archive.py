@@ -166,3 +166,12 @@ def test_bad_spans_are_rejected(worked):
         timeline.entity_timeline(worked, "Ada", END, START, 2)
     with pytest.raises(ValueError):
         timeline.entity_timeline(worked, "Ada", START, END, 0)
+
+
+def test_substring_join_strategies_agree(spark, data_dir):
+    posts = spark.read.parquet(f"{data_dir}/sf0.01/posts.parquet")
+    c = posts_between(posts, "2015-10-01", "2015-11-04")
+    small = networks.pair_attitude(c, "Marlo_Vintrell", ["the"])
+    large = networks.pair_attitude(c, "Marlo_Vintrell", ["the"], max_broadcast=0)
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+    assert "BroadcastNestedLoopJoin" not in large._jdf.queryExecution().executedPlan().toString()
