@@ -222,3 +222,24 @@ def monthly_top_entities(posts: DataFrame, k: int = 10) -> DataFrame:
                .select("month", "entity_id", "n_posts",
                        ratio("n_posts", "n_month_posts").alias("post_share"),
                        F.col("rank").cast("int")))
+
+
+def entity_burst_days(posts: DataFrame, trailing_days: int = 30, factor: float = 3.0,
+                      min_posts: int = 3) -> DataFrame:
+    """Days on which an entity had a burst of posts.
+
+    A day is a burst when the entity's posts that day number at least
+    ``min_posts`` and at least ``factor`` times its mean daily posts over the
+    ``trailing_days`` calendar days before (days without posts count as 0).
+    The window runs over the per-entity daily counts, so each window
+    partition holds at most one row per calendar day, however many posts a
+    popular entity has.
+    """
+    from pyspark.sql import Window
+    daily = entity_daily_activity(posts).select("entity_id", "day", "n_posts")
+    w = (Window.partitionBy("entity_id").orderBy(F.unix_date("day"))
+         .rangeBetween(-int(trailing_days), -1))
+    trailing = F.coalesce(F.sum("n_posts").over(w), F.lit(0)) / F.lit(float(trailing_days))
+    scored = daily.withColumn("trailing_mean", trailing)
+    return scored.where((F.col("n_posts") >= F.lit(min_posts))
+                        & (F.col("n_posts") >= F.lit(factor) * F.col("trailing_mean")))

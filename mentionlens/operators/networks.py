@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from mentionlens.functions.mentions import (attitude, distinct_ids, matches,
                                             mentions_entity, raw_contains)
 from mentionlens.functions.scores import ratio
-from mentionlens.operators.selection import co_mentions, drop_stopwords
+from mentionlens.operators.selection import co_mentions
 
 # Largest candidate list broadcast to the tasks of a substring join.
 MAX_BROADCAST_CANDIDATES = 200_000
@@ -272,4 +272,4 @@ def cooccurrence_edges(posts: DataFrame) -> DataFrame:
 __all__ = ["k_network", "pair_attitude", "positive_network", "negative_network",
            "connectedness", "direct_connectedness", "indirect_connectedness",
            "connectedness_matrix", "cooccurrence_edges", "substring_matches", "top_k",
-           "checked_small", "drop_stopwords"]
+           "checked_small", "signed_from_pairs"]

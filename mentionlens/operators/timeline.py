@@ -12,12 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mentionlens.functions.mentions import matches, raw_contains
+from mentionlens.functions.mentions import attitude, matches, raw_contains
 from mentionlens.functions.scores import controversiality, ratio
 from mentionlens.functions.time import (check_span, in_period, in_span, period_count,
                                         period_end_day, period_index, period_start_day)
-from mentionlens.operators.measures import entity_counts, finish_counts
-from mentionlens.functions.mentions import attitude
+from mentionlens.operators.measures import entity_counts
 
 TIMELINE_COLUMNS = ["period_start", "period_end", "n_posts", "n_users", "n_entity_posts",
                     "n_entity_users", "popularity", "sum_pos", "sum_neg", "n_positive",
@@ -208,4 +207,4 @@ def entity_list_timelines(posts: DataFrame, entities: DataFrame, start, end, day
 __all__ = ["entity_timeline", "rank_periods", "high_popularity_periods", "low_popularity_periods",
            "high_attitude_periods", "low_attitude_periods", "mean_attitude_periods",
            "high_controversiality_periods", "low_controversiality_periods",
-           "entity_list_timelines", "periods", "finish_counts"]
+           "entity_list_timelines", "periods"]

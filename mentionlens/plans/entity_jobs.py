@@ -137,6 +137,11 @@ def entity_daily_activity(spark, tables_dir, delta=D.DELTA):
     return measures.entity_daily_activity(_posts(spark, tables_dir), delta)
 
 
+def entity_burst_days(spark, tables_dir, trailing_days=30, factor=3.0, min_posts=3):
+    """Per entity, the days whose posts jump above its trailing daily mean."""
+    return measures.entity_burst_days(_posts(spark, tables_dir), trailing_days, factor, min_posts)
+
+
 def approx_entity_user_reach(spark, tables_dir):
     """Per entity and month: posts and approximate distinct users."""
     return measures.approx_entity_user_reach(_posts(spark, tables_dir))

@@ -125,6 +125,18 @@ SELECT entity_id, day, count(*) AS n_posts, count(DISTINCT user_id) AS n_users,
        count(*) FILTER (WHERE pos + neg <= -2) AS n_negative
 FROM x GROUP BY entity_id, day"""
 
+ENTITY_BURST_DAYS_SQL = """
+WITH x AS (SELECT CAST(timezone('UTC', posted_at) AS DATE) AS day,
+                  unnest(list_distinct([m.entity_id FOR m IN mentions])) AS entity_id
+           FROM posts),
+d AS (SELECT entity_id, day, count(*) AS n_posts FROM x GROUP BY entity_id, day),
+w AS (SELECT d.*, coalesce(sum(n_posts) OVER (
+          PARTITION BY entity_id ORDER BY (day - DATE '1970-01-01')
+          RANGE BETWEEN 30 PRECEDING AND 1 PRECEDING), 0) / 30.0 AS trailing_mean
+      FROM d)
+SELECT entity_id, day, n_posts, trailing_mean FROM w
+WHERE n_posts >= 3 AND n_posts >= 3.0 * trailing_mean"""
+
 MONTHLY_TOP_ENTITIES_SQL = """
 WITH p AS (SELECT strftime(timezone('UTC', posted_at), '%Y-%m') AS month,
                   list_distinct([m.entity_id FOR m IN mentions]) AS ids FROM posts),
@@ -379,6 +391,7 @@ REFERENCE_SQL = {
     "post_id_duplicate_audit": POST_ID_DUPLICATE_AUDIT_SQL,
     "entity_daily_activity": ENTITY_DAILY_ACTIVITY_SQL,
     "monthly_top_entities": MONTHLY_TOP_ENTITIES_SQL,
+    "entity_burst_days": ENTITY_BURST_DAYS_SQL,
     "co_mentions": CO_MENTIONS_SQL,
     "k_network": K_NETWORK_SQL,
     "pair_attitude": PAIR_ATTITUDE_SQL,

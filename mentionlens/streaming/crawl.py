@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mentionlens.functions.mentions import distinct_ids
 from mentionlens.operators import spam
-from mentionlens.sources.crawl import PARSED_COLUMNS, classify_lines, valid_lines
+from mentionlens.sources.crawl import classify_lines, valid_lines
 from mentionlens.sources.lexicons import Lexicons
 
 CRAWL_SCHEMA = "line_id bigint, crawl_batch string, ingested_at timestamp, line string"
@@ -176,4 +176,4 @@ def await_all(queries) -> None:
 
 __all__ = ["crawl_stream", "ingest_lines", "filter_spam_stream", "monthly_statistics_stream",
            "read_monthly_statistics", "entity_daily_counts_stream", "read_entity_daily_counts",
-           "entity_windows_stream", "await_all", "PARSED_COLUMNS"]
+           "entity_windows_stream", "await_all"]
