@@ -243,3 +243,21 @@ def entity_burst_days(posts: DataFrame, trailing_days: int = 30, factor: float =
     scored = daily.withColumn("trailing_mean", trailing)
     return scored.where((F.col("n_posts") >= F.lit(min_posts))
                         & (F.col("n_posts") >= F.lit(factor) * F.col("trailing_mean")))
+
+
+def entity_author_concentration(posts: DataFrame) -> DataFrame:
+    """Per entity and UTC month: posts, authors, and the share of the posts
+    written by the most active author (ties to the smaller user id).
+
+    Two aggregates, by ``(month, entity, user)`` then by ``(month, entity)``;
+    a prolific author is collapsed map-side in the first.
+    """
+    rows = exploded_entities(posts.withColumn("month", utc_month("posted_at")), ["month"])
+    per_user = rows.groupBy("entity_id", "month", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    per = per_user.groupBy("entity_id", "month").agg(
+        F.sum("n").alias("n_posts"), F.count("user_id").alias("n_users"),
+        F.min_by(F.struct((-F.col("n")).alias("neg_n"), F.col("user_id")),
+                 F.struct((-F.col("n")).alias("neg_n"), F.col("user_id"))).alias("top"))
+    return per.select("entity_id", "month", "n_posts", "n_users",
+                      F.col("top.user_id").alias("top_user_id"),
+                      ratio(-F.col("top.neg_n"), "n_posts").alias("top_user_share"))

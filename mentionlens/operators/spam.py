@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mentionlens.functions.scores import ratio
 from mentionlens.operators.corpus import normalize_corpus
 from mentionlens.sources.lexicons import Lexicons
 
@@ -105,3 +106,28 @@ def filter_spam(lines: DataFrame, model: NaiveBayesModel, lexicons: Lexicons,
     cols = lines.columns
     scored = predict_ham(model, featurize(line_texts(lines), lexicons, "text", num_features))
     return keep_flagged(scored, "is_ham", cols)
+
+
+def seeded_split(labeled: DataFrame, test_percent: int = 20, seed: int = 42) -> DataFrame:
+    """Add ``is_test``: a fixed hash of the seed and the row puts about
+    ``test_percent`` percent of the rows in the held-out part; copies of a row
+    always land on the same side."""
+    bucket = F.pmod(F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in labeled.columns]),
+                    F.lit(100))
+    return labeled.withColumn("is_test", bucket < F.lit(int(test_percent)))
+
+
+def holdout_evaluation(features: DataFrame, smoothing: float = 1.0) -> DataFrame:
+    """Fit on the rows with ``is_test`` false and score the others.
+
+    One row per true label: held-out rows, correct predictions and recall,
+    with the overall held-out accuracy on every row.
+    """
+    model = train_spam_model(features.where(~F.col("is_test")), smoothing)
+    scored = predict_ham(model, features.where(F.col("is_test")))
+    correct = F.col("is_ham") == (F.col("label") == F.lit(HAM))
+    per = scored.groupBy("label").agg(F.count(F.lit(1)).alias("n_test"),
+                                      F.count_if(correct).alias("n_correct"))
+    accuracy = scored.agg(ratio(F.count_if(correct), F.count(F.lit(1)))).scalar()
+    return per.select("label", "n_test", "n_correct", ratio("n_correct", "n_test").alias("recall"),
+                      accuracy.alias("accuracy"))

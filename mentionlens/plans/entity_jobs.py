@@ -142,6 +142,11 @@ def entity_burst_days(spark, tables_dir, trailing_days=30, factor=3.0, min_posts
     return measures.entity_burst_days(_posts(spark, tables_dir), trailing_days, factor, min_posts)
 
 
+def entity_author_concentration(spark, tables_dir):
+    """Per entity and month, the share of its posts by its most active author."""
+    return measures.entity_author_concentration(_posts(spark, tables_dir))
+
+
 def approx_entity_user_reach(spark, tables_dir):
     """Per entity and month: posts and approximate distinct users."""
     return measures.approx_entity_user_reach(_posts(spark, tables_dir))

@@ -137,6 +137,19 @@ w AS (SELECT d.*, coalesce(sum(n_posts) OVER (
 SELECT entity_id, day, n_posts, trailing_mean FROM w
 WHERE n_posts >= 3 AND n_posts >= 3.0 * trailing_mean"""
 
+ENTITY_AUTHOR_CONCENTRATION_SQL = """
+WITH x AS (SELECT user_id, strftime(timezone('UTC', posted_at), '%Y-%m') AS month,
+                  unnest(list_distinct([m.entity_id FOR m IN mentions])) AS entity_id
+           FROM posts),
+u AS (SELECT entity_id, month, user_id, count(*) AS n FROM x GROUP BY ALL),
+r AS (SELECT u.*, row_number() OVER (PARTITION BY entity_id, month ORDER BY n DESC, user_id) AS rk,
+             sum(n) OVER (PARTITION BY entity_id, month) AS n_posts,
+             count(user_id) OVER (PARTITION BY entity_id, month) AS n_users
+      FROM u)
+SELECT entity_id, month, n_posts::BIGINT AS n_posts, n_users, user_id AS top_user_id,
+       n::DOUBLE / n_posts AS top_user_share
+FROM r WHERE rk = 1"""
+
 MONTHLY_TOP_ENTITIES_SQL = """
 WITH p AS (SELECT strftime(timezone('UTC', posted_at), '%Y-%m') AS month,
                   list_distinct([m.entity_id FOR m IN mentions]) AS ids FROM posts),
@@ -392,6 +405,7 @@ REFERENCE_SQL = {
     "entity_daily_activity": ENTITY_DAILY_ACTIVITY_SQL,
     "monthly_top_entities": MONTHLY_TOP_ENTITIES_SQL,
     "entity_burst_days": ENTITY_BURST_DAYS_SQL,
+    "entity_author_concentration": ENTITY_AUTHOR_CONCENTRATION_SQL,
     "co_mentions": CO_MENTIONS_SQL,
     "k_network": K_NETWORK_SQL,
     "pair_attitude": PAIR_ATTITUDE_SQL,

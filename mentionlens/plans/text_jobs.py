@@ -158,3 +158,11 @@ def spam_filter_and_index(spark, tables_dir, out_dir: str | None = None,
     out = out_dir or fresh_folder(spark, "ham-by-month")
     index_lines(ham, out, "month", first, last)
     return spark.read.parquet(out).select(F.col("month").cast("string"), "line_id")
+
+
+def spam_holdout_accuracy(spark, tables_dir, test_percent=20, seed=D.SEED,
+                          num_features=D.NUM_FEATURES) -> DataFrame:
+    """Held-out recall per label and accuracy of the spam model (seeded split)."""
+    lex = _lexicons(spark, tables_dir)
+    split = spam.seeded_split(load_training_texts(spark, tables_dir), test_percent, seed)
+    return spam.holdout_evaluation(spam.featurize(split, lex, "text", num_features))

@@ -86,3 +86,18 @@ def test_filter_spam_keeps_lines_unchanged(spark):
         (3, "3\tu\tThu Oct 01 00:00:00 +0000 2015")], "line_id long, line string")
     kept = spam.filter_spam(lines, model, lex, F_BUCKETS).collect()
     assert [(r.line_id, r.line) for r in kept] == [(1, lines.first().line)]
+
+
+def test_holdout_split_is_seeded_and_accuracy_is_useful(spark, data_dir):
+    from mentionlens.plans import text_jobs
+    folder = f"{data_dir}/sf0.01"
+    labeled = text_jobs.load_training_texts(spark, folder)
+    a = spam.seeded_split(labeled, 20, 1).where("is_test").select("id", "text").collect()
+    b = spam.seeded_split(labeled.repartition(5), 20, 1).where("is_test").select("id", "text").collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    n = labeled.count()
+    assert abs(len(a) - 0.2 * n) <= 4 * math.sqrt(n * 0.2 * 0.8)
+    rows = text_jobs.spam_holdout_accuracy(spark, folder).collect()
+    assert {r.label for r in rows} == {0.0, 1.0}
+    assert sum(r.n_test for r in rows) > 0
+    assert rows[0].accuracy > 0.8
