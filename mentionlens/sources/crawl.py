@@ -81,11 +81,13 @@ def _sentiment_part(raw: Column, index: int) -> Column:
     return F.get(F.split(raw, " ", -1), index).try_cast("int")
 
 
-def classify_lines(lines: DataFrame, line_column: str = "line") -> DataFrame:
+def classify_lines(lines: DataFrame, line_column: str = "line",
+                   min_fields: int = 8) -> DataFrame:
     """Add ``posted_at``, parsed fields and ``reason`` (NULL for a valid line).
 
     The checks run in the order fields, date, sentiment, entities, and
-    ``reason`` names the first that failed.
+    ``reason`` names the first that failed.  Crawl lines need 8 fields;
+    published archive lines (no text) need 5.
     """
     f = fields(F.col(line_column))
     n = F.size(f)
@@ -104,7 +106,8 @@ def classify_lines(lines: DataFrame, line_column: str = "line") -> DataFrame:
     neg = _sentiment_part(F.col("_sentiment"), 1)
     sentiment_ok = (F.col("_sentiment").rlike(SENTIMENT_PATTERN)
                     & pos.isNotNull() & neg.isNotNull())
-    reason = (F.when(F.col("_n_fields") < 8, F.lit(REASON_FIELDS))
+    short = REASON_FIELDS if min_fields == 8 else f"fewer_than_{min_fields}_fields"
+    reason = (F.when(F.col("_n_fields") < min_fields, F.lit(short))
               .when(F.col("posted_at").isNull(), F.lit(REASON_DATE))
               .when(~F.coalesce(sentiment_ok, F.lit(False)), F.lit(REASON_SENTIMENT))
               .when(~F.coalesce(entities_valid(F.col("entities_raw")), F.lit(False)),
