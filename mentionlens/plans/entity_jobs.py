@@ -2,19 +2,21 @@
 
 Each job takes ``(spark, tables_dir)`` plus keyword parameters whose defaults
 are the standing example analysis in :mod:`mentionlens.plans.defaults`, reads
-the tables it needs and returns a lazy DataFrame.  The ``*_SQL`` constants
-state the same results in plain SQL over the tables (as DuckDB views); the
-tests compare the jobs with them.
+the tables it needs and returns a lazy DataFrame.  The statements in
+:mod:`mentionlens.plans.entity_sql` state the same results in plain SQL over
+the tables (as DuckDB views); the tests compare the jobs with them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+
 from mentionlens.operators import measures, networks, selection, statistics, timeline
 from mentionlens.plans import defaults as D
 from mentionlens.session import use_utc
 from mentionlens.sources.lexicons import stopword_frame, watchlist
-from mentionlens.sources.tables import POST_COLUMNS, read_archive_span, read_posts, read_table, table_path
+from mentionlens.sources.tables import (POST_COLUMNS, read_archive_span, read_posts,
+                                        read_table, table_path)
 
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,18 +24,20 @@ def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_posts(spark, tables_dir)
 
 
-def _span_posts(spark, tables_dir, start, end, end_bound="midnight") -> DataFrame:
+def span_posts(spark, tables_dir, start, end, end_bound="midnight") -> DataFrame:
     """Posts of the span, reading only the months it touches."""
     use_utc(spark)
     archive = read_archive_span(spark, table_path(tables_dir, "posts"), start, end)
     return selection.posts_between(archive, start, end, end_bound)
 
 
-def _stopwords(spark, tables_dir) -> DataFrame:
+def stopwords(spark, tables_dir) -> DataFrame:
+    """The stop-word lexicon as a one-column DataFrame."""
     return stopword_frame(read_table(spark, tables_dir, "lexicon_lines"))
 
 
-def _watchlist(spark, tables_dir, name) -> DataFrame:
+def watchlist_ids(spark, tables_dir, name) -> DataFrame:
+    """The distinct ids of one watchlist."""
     return watchlist(read_table(spark, tables_dir, "watchlist_entries"), name)
 
 
@@ -41,7 +45,7 @@ def _watchlist(spark, tables_dir, name) -> DataFrame:
 
 def posts_in_span(spark, tables_dir, start=D.SPAN[0], end=D.SPAN[1]) -> DataFrame:
     """Archive rows with ``start 00:00 <= posted_at <= end 00:00`` UTC."""
-    return _span_posts(spark, tables_dir, start, end).select(*POST_COLUMNS)
+    return span_posts(spark, tables_dir, start, end).select(*POST_COLUMNS)
 
 
 def archive_span(spark, tables_dir, start=D.SPAN[0], end=D.SPAN[1]) -> DataFrame:
@@ -53,14 +57,14 @@ def archive_span(spark, tables_dir, start=D.SPAN[0], end=D.SPAN[1]) -> DataFrame
 def posts_mentioning_entity(spark, tables_dir, entity=D.ENTITY, start=D.SPAN[0],
                             end=D.SPAN[1]) -> DataFrame:
     """Span rows with a mention whose id equals the entity exactly."""
-    return selection.posts_mentioning(_span_posts(spark, tables_dir, start, end), entity) \
+    return selection.posts_mentioning(span_posts(spark, tables_dir, start, end), entity) \
         .select(*POST_COLUMNS)
 
 
 def posts_matching_substring(spark, tables_dir, needle=D.ENTITY, start=D.SPAN[0],
                              end=D.SPAN[1]) -> DataFrame:
     """Span rows whose raw entity text contains the needle."""
-    return selection.posts_matching(_span_posts(spark, tables_dir, start, end), needle) \
+    return selection.posts_matching(span_posts(spark, tables_dir, start, end), needle) \
         .select(*POST_COLUMNS)
 
 
@@ -71,8 +75,8 @@ def entity_mentions(spark, tables_dir) -> DataFrame:
 
 def co_mentions(spark, tables_dir, entity=D.ENTITY, start=D.SPAN[0], end=D.SPAN[1]) -> DataFrame:
     """Mentions alongside the entity in its span posts, self and stop words dropped."""
-    c = _span_posts(spark, tables_dir, start, end)
-    return selection.co_mentions(c, entity, _stopwords(spark, tables_dir))
+    c = span_posts(spark, tables_dir, start, end)
+    return selection.co_mentions(c, entity, stopwords(spark, tables_dir))
 
 
 # --- single-entity measures -----------------------------------------------
@@ -176,15 +180,15 @@ def post_id_duplicate_audit(spark, tables_dir):
 
 def k_network(spark, tables_dir, entity=D.ENTITY, start=D.SPAN[0], end=D.SPAN[1], k=D.K):
     """The k entities most often co-mentioned with the entity."""
-    c = _span_posts(spark, tables_dir, start, end)
-    return networks.k_network(c, entity, k, _stopwords(spark, tables_dir))
+    c = span_posts(spark, tables_dir, start, end)
+    return networks.k_network(c, entity, k, stopwords(spark, tables_dir))
 
 
 def pair_attitude(spark, tables_dir, entity=D.ENTITY, start=D.SPAN[0], end=D.SPAN[1],
                   match="substring"):
     """Shared posts, doubled mean attitude and share score per co-mentioned id."""
-    c = _span_posts(spark, tables_dir, start, end)
-    return networks.pair_attitude(c, entity, _stopwords(spark, tables_dir), match)
+    c = span_posts(spark, tables_dir, start, end)
+    return networks.pair_attitude(c, entity, stopwords(spark, tables_dir), match)
 
 
 def pair_attitude_exact(spark, tables_dir, entity=D.ENTITY, start=D.SPAN[0], end=D.SPAN[1]):
@@ -195,39 +199,39 @@ def pair_attitude_exact(spark, tables_dir, entity=D.ENTITY, start=D.SPAN[0], end
 def positive_network(spark, tables_dir, entity=D.ENTITY, start=D.SPAN[0], end=D.SPAN[1],
                      delta=D.DELTA, k=D.K):
     """The k co-mentioned ids with clearly positive shared posts."""
-    c = _span_posts(spark, tables_dir, start, end)
-    return networks.positive_network(c, entity, delta, k, _stopwords(spark, tables_dir))
+    c = span_posts(spark, tables_dir, start, end)
+    return networks.positive_network(c, entity, delta, k, stopwords(spark, tables_dir))
 
 
 def negative_network(spark, tables_dir, entity=D.ENTITY, start=D.SPAN[0], end=D.SPAN[1],
                      delta=D.DELTA, k=D.K):
     """The k co-mentioned ids with clearly negative shared posts."""
-    c = _span_posts(spark, tables_dir, start, end)
-    return networks.negative_network(c, entity, delta, k, _stopwords(spark, tables_dir))
+    c = span_posts(spark, tables_dir, start, end)
+    return networks.negative_network(c, entity, delta, k, stopwords(spark, tables_dir))
 
 
 def direct_connectedness(spark, tables_dir, e1=D.ENTITY, e2=D.SECOND_ENTITY,
                          start=D.CONNECTEDNESS_SPAN[0], end=D.CONNECTEDNESS_SPAN[1]):
     """Mentions of e2 among all mentions in e1's posts (substring match for e1)."""
-    return networks.direct_connectedness(_span_posts(spark, tables_dir, start, end), e1, e2)
+    return networks.direct_connectedness(span_posts(spark, tables_dir, start, end), e1, e2)
 
 
 def indirect_connectedness(spark, tables_dir, e1=D.ENTITY, e2=D.SECOND_ENTITY,
                            start=D.CONNECTEDNESS_SPAN[0], end=D.CONNECTEDNESS_SPAN[1]):
     """The asymmetric shared-id ratio of e1 to e2."""
-    return networks.indirect_connectedness(_span_posts(spark, tables_dir, start, end), e1, e2)
+    return networks.indirect_connectedness(span_posts(spark, tables_dir, start, end), e1, e2)
 
 
 def connectedness_matrix(spark, tables_dir, list_name=D.WATCHLIST,
                          start=D.CONNECTEDNESS_SPAN[0], end=D.CONNECTEDNESS_SPAN[1]):
     """Connectedness for every ordered pair of a watchlist's ids."""
-    c = _span_posts(spark, tables_dir, start, end)
-    return networks.connectedness_matrix(c, _watchlist(spark, tables_dir, list_name))
+    c = span_posts(spark, tables_dir, start, end)
+    return networks.connectedness_matrix(c, watchlist_ids(spark, tables_dir, list_name))
 
 
 def entity_cooccurrence_edges(spark, tables_dir, start=D.YEAR_SPAN[0], end=D.YEAR_SPAN[1]):
     """The directed co-occurrence graph of the span."""
-    return networks.cooccurrence_edges(_span_posts(spark, tables_dir, start, end))
+    return networks.cooccurrence_edges(span_posts(spark, tables_dir, start, end))
 
 
 # --- month-by-month lists -------------------------------------------------
@@ -236,8 +240,8 @@ def monthly_entity_profiles(spark, tables_dir, list_name=D.WATCHLIST, start=D.YE
                             end=D.YEAR_SPAN[1], delta=D.DELTA):
     """The six measures for every listed entity and month."""
     from mentionlens.operators import monthly
-    c = _span_posts(spark, tables_dir, start, end)
-    return monthly.monthly_entity_profiles(c, _watchlist(spark, tables_dir, list_name),
+    c = span_posts(spark, tables_dir, start, end)
+    return monthly.monthly_entity_profiles(c, watchlist_ids(spark, tables_dir, list_name),
                                            start, end, delta)
 
 
@@ -245,27 +249,27 @@ def monthly_k_networks(spark, tables_dir, list_name=D.WATCHLIST, start=D.YEAR_SP
                        end=D.YEAR_SPAN[1], k=D.K):
     """The k-network of every listed entity in every month."""
     from mentionlens.operators import monthly
-    c = _span_posts(spark, tables_dir, start, end)
-    return monthly.monthly_k_networks(c, _watchlist(spark, tables_dir, list_name), start, end,
-                                      k, _stopwords(spark, tables_dir))
+    c = span_posts(spark, tables_dir, start, end)
+    return monthly.monthly_k_networks(c, watchlist_ids(spark, tables_dir, list_name), start, end,
+                                      k, stopwords(spark, tables_dir))
 
 
 def monthly_positive_networks(spark, tables_dir, list_name=D.WATCHLIST, start=D.YEAR_SPAN[0],
                               end=D.YEAR_SPAN[1], delta=D.DELTA, k=D.K):
     """The positive network of every listed entity in every month."""
     from mentionlens.operators import monthly
-    c = _span_posts(spark, tables_dir, start, end)
-    return monthly.monthly_positive_networks(c, _watchlist(spark, tables_dir, list_name),
-                                             start, end, delta, k, _stopwords(spark, tables_dir))
+    c = span_posts(spark, tables_dir, start, end)
+    return monthly.monthly_positive_networks(c, watchlist_ids(spark, tables_dir, list_name),
+                                             start, end, delta, k, stopwords(spark, tables_dir))
 
 
 def monthly_negative_networks(spark, tables_dir, list_name=D.WATCHLIST, start=D.YEAR_SPAN[0],
                               end=D.YEAR_SPAN[1], delta=D.DELTA, k=D.K):
     """The negative network of every listed entity in every month."""
     from mentionlens.operators import monthly
-    c = _span_posts(spark, tables_dir, start, end)
-    return monthly.monthly_negative_networks(c, _watchlist(spark, tables_dir, list_name),
-                                             start, end, delta, k, _stopwords(spark, tables_dir))
+    c = span_posts(spark, tables_dir, start, end)
+    return monthly.monthly_negative_networks(c, watchlist_ids(spark, tables_dir, list_name),
+                                             start, end, delta, k, stopwords(spark, tables_dir))
 
 
 # --- timelines and top periods --------------------------------------------
@@ -337,5 +341,5 @@ def entity_list_timelines(spark, tables_dir, list_name=D.WATCHLIST, start=D.SPAN
                           end=D.SPAN[1], days=D.PERIOD_DAYS, delta=D.DELTA):
     """The period series of every listed entity."""
     return timeline.entity_list_timelines(_timeline_posts(spark, tables_dir, start, end),
-                                          _watchlist(spark, tables_dir, list_name),
+                                          watchlist_ids(spark, tables_dir, list_name),
                                           start, end, days, delta)
