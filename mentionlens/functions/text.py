@@ -122,105 +122,118 @@ def _append(arr: Column, *items: Column) -> Column:
     return F.concat(arr, F.array(*items))
 
 
-def tag_negated_verbs_tokens(tokens: Column, verbs: list[str]) -> Column:
-    """Tag negated verbs in a token array, as one left-to-right pass.
-
-    A negator is held back until the next token is seen: before a listed verb
-    it becomes ``NOT_verb`` and the verb becomes an empty token; otherwise its
-    ``n't`` is spelled ``not``.  A negator that is the last token is kept as
-    it is.  The fold reads each token once, so the array is never re-read
-    from inside the lambda.
+def tag_negated_verbs_fold(items: Column, item_type: str, token, is_verb) -> Column:
+    """Tag negated verbs in an array, as one left-to-right pass.
+
+    ``items`` are tokens or annotated tokens of type ``item_type``;
+    ``token(x)`` gives an item's text and ``is_verb(x)`` whether it is a
+    listed verb.  A negator is held back until the next token is seen: before
+    a verb it becomes ``NOT_verb`` and the verb becomes an empty token;
+    otherwise its ``n't`` is spelled ``not``.  A negator that is the last
+    token is kept as it is.  The fold reads each token once, so the array is
+    never re-read from inside the lambda.
     """
-    verb_set = sorted(set(verbs))
+    none = F.lit(None).cast(item_type)
 
-    def is_verb(t: Column) -> Column:
-        return t.isin(*verb_set) if verb_set else F.lit(False)
+    def spelled(x: Column) -> Column:
+        return F.replace(token(x), F.lit("n't"), F.lit("not"))
 
-    def spelled(t: Column) -> Column:
-        return F.replace(t, F.lit("n't"), F.lit("not"))
+    init = F.struct(F.array().cast("array<string>").alias("out"), none.alias("held"))
 
-    init = F.struct(F.array().cast("array<string>").alias("out"),
-                    F.lit(None).cast("string").alias("held"))
-
-    def merge(acc: Column, t: Column) -> Column:
+    def merge(acc: Column, x: Column) -> Column:
         out, held = acc.getField("out"), acc.getField("held")
         has = held.isNotNull()
-        neg, verb = is_negator(t), is_verb(t)
+        t = token(x)
+        neg, verb = is_negator(t), F.coalesce(is_verb(x), F.lit(False))
         new_out = (F.when(has & verb, _append(out, F.concat(F.lit("NOT_"), t), F.lit("")))
                     .when(has & neg, _append(out, spelled(held)))
                     .when(has, _append(out, spelled(held), t))
                     .when(neg, out)
                     .otherwise(_append(out, t)))
-        new_held = F.when(has & verb, F.lit(None).cast("string")) \
-            .when(neg, t).otherwise(F.lit(None).cast("string"))
+        new_held = F.when(has & verb, none).when(neg, x).otherwise(none)
         return F.struct(new_out.alias("out"), new_held.alias("held"))
 
     def finish(acc: Column) -> Column:
         out, held = acc.getField("out"), acc.getField("held")
-        return F.when(held.isNotNull(), _append(out, held)).otherwise(out)
+        return F.when(held.isNotNull(), _append(out, token(held))).otherwise(out)
 
-    return F.aggregate(tokens, init, merge, finish)
+    return F.aggregate(items, init, merge, finish)
 
 
-def resolve_negated_adjectives_tokens(tokens: Column, antonyms: dict[str, str]) -> Column:
-    """Resolve negated words in a token array, as one left-to-right pass.
-
-    A negator is held back with at most one following filler.  Then: a word
-    with an antonym after ``negator filler`` or directly after the negator
-    replaces the negator by the antonym and is itself deleted; a filler that
-    has a next token is deleted in any case; a last-token filler with an
-    antonym resolves like a direct word.  Deleted tokens leave no gap, and the
-    scan goes on with the token after the edit.
-    """
-    m = literal_map(antonyms)
+def tag_negated_verbs_tokens(tokens: Column, verbs: list[str]) -> Column:
+    """:func:`tag_negated_verbs_fold` over plain tokens with a literal verb set."""
+    verb_set = sorted(set(verbs))
+    return tag_negated_verbs_fold(
+        tokens, "string", lambda t: t,
+        lambda t: t.isin(*verb_set) if verb_set else F.lit(False))
 
-    def ant(t: Column) -> Column:
-        return F.try_element_at(m, t) if m is not None else F.lit(None).cast("string")
 
-    def filler(t: Column) -> Column:
-        return t.isin(*FILLERS)
+def resolve_negated_adjectives_fold(items: Column, item_type: str, token, antonym) -> Column:
+    """Resolve negated words in an array, as one left-to-right pass.
 
-    none = F.lit(None).cast("string")
+    ``token(x)`` gives an item's text and ``antonym(x)`` its antonym (NULL if
+    none).  A negator is held back with at most one following filler.  Then:
+    a word with an antonym after ``negator filler`` or directly after the
+    negator replaces the negator by the antonym and is itself deleted; a
+    filler that has a next token is deleted in any case; a last-token filler
+    with an antonym resolves like a direct word.  Deleted tokens leave no gap,
+    and the scan goes on with the token after the edit.
+    """
+    none = F.lit(None).cast(item_type)
     init = F.struct(F.array().cast("array<string>").alias("out"),
                     none.alias("neg"), none.alias("fill"))
 
     def state(out, neg, fill) -> Column:
         return F.struct(out.alias("out"), neg.alias("neg"), fill.alias("fill"))
 
-    def fresh(out: Column, t: Column) -> Column:
-        """Scan ``t`` with nothing held."""
-        return F.when(is_negator(t), state(out, t, none)).otherwise(state(_append(out, t), none, none))
+    def fresh(out: Column, x: Column) -> Column:
+        """Scan ``x`` with nothing held."""
+        return F.when(is_negator(token(x)), state(out, x, none)) \
+            .otherwise(state(_append(out, token(x)), none, none))
 
-    def merge(acc: Column, t: Column) -> Column:
+    def merge(acc: Column, x: Column) -> Column:
         out, neg, fill = acc.getField("out"), acc.getField("neg"), acc.getField("fill")
         has_neg, has_fill = neg.isNotNull(), fill.isNotNull()
-        a = ant(t)
-        return (F.when(~has_neg, fresh(out, t))
-                 .when(~has_fill & filler(t), state(out, neg, t))
+        a = antonym(x)
+        return (F.when(~has_neg, fresh(out, x))
+                 .when(~has_fill & token(x).isin(*FILLERS), state(out, neg, x))
                  .when(a.isNotNull(), state(_append(out, a), none, none))
-                 .otherwise(fresh(_append(out, neg), t)))
+                 .otherwise(fresh(_append(out, token(neg)), x)))
 
     def finish(acc: Column) -> Column:
         out, neg, fill = acc.getField("out"), acc.getField("neg"), acc.getField("fill")
-        fill_ant = ant(fill)
+        fill_ant = antonym(fill)
         return (F.when(neg.isNull(), out)
-                 .when(fill.isNull(), _append(out, neg))
+                 .when(fill.isNull(), _append(out, token(neg)))
                  .when(fill_ant.isNotNull(), _append(out, fill_ant))
-                 .otherwise(_append(out, neg, fill)))
+                 .otherwise(_append(out, token(neg), token(fill))))
 
-    return F.aggregate(tokens, init, merge, finish)
+    return F.aggregate(items, init, merge, finish)
+
+
+def resolve_negated_adjectives_tokens(tokens: Column, antonyms: dict[str, str]) -> Column:
+    """:func:`resolve_negated_adjectives_fold` over plain tokens with a literal map."""
+    m = literal_map(antonyms)
+    return resolve_negated_adjectives_fold(
+        tokens, "string", lambda t: t,
+        lambda t: F.try_element_at(m, t) if m is not None else F.lit(None).cast("string"))
+
+
+def ascii_words(text) -> Column:
+    """Delete characters above U+007F, turn other non-letters except ``_`` and
+    space into spaces, and delete letter/``_`` runs of length 1-2."""
+    s = F.regexp_replace(_c(text), r"[^\x00-\x7F]", "")
+    s = F.regexp_replace(s, r"[^A-Za-z _]", " ")
+    return F.regexp_replace(s, r"(?<![A-Za-z_])[A-Za-z_]{1,2}(?![A-Za-z_])", "")
 
 
 def keep_content_words(text, stopwords: list[str]) -> Column:
-    """ASCII content words only: delete characters above U+007F, turn other
-    non-letters except ``_`` and space into spaces, delete letter/``_`` runs
-    of length 1-2, drop stop words (case-sensitive), collapse white space.
+    """ASCII content words only: :func:`ascii_words`, then drop stop words
+    (case-sensitive) and collapse white space.
 
     Stop words are filtered per token, so repeated words survive.
     """
-    s = F.regexp_replace(_c(text), r"[^\x00-\x7F]", "")
-    s = F.regexp_replace(s, r"[^A-Za-z _]", " ")
-    s = F.regexp_replace(s, r"(?<![A-Za-z_])[A-Za-z_]{1,2}(?![A-Za-z_])", "")
+    s = ascii_words(text)
     words = sorted(set(stopwords))
     if words:
         s = F.array_join(F.filter(tokens_of(s), lambda t: ~t.isin(*words)), " ")

@@ -5,10 +5,10 @@ loading rules: stop words and verbs are kept exactly as stored; antonyms map
 both ways with the later line winning; slang maps ``term-expansion`` with
 double spaces deleted from the expansion, the later line winning.
 
-Text jobs apply lexicons inside JVM expressions, so a lexicon is materialised
-as a literal set or map.  That is only done after its size has been checked
-against ``max_entries``; the stop-word filter of the network jobs switches to
-a join above its own bound instead.
+Text jobs apply a small lexicon inside JVM expressions, as a literal set or
+map, after checking its size against ``max_inline``.  A larger lexicon stays a
+``(term, value)`` DataFrame and the text jobs join tokens to it instead (see
+:mod:`mentionlens.operators.corpus`).
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lexicon materialised as an expression literal.
-MAX_LEXICON_ENTRIES = 100_000
+# Largest lexicon applied as an expression literal; larger ones are joined.
+MAX_INLINE_ENTRIES = 5_000
 
 
 def lexicon_entries(lexicon_lines: DataFrame) -> DataFrame:
@@ -60,12 +60,12 @@ def _checked_collect(df: DataFrame, max_entries: int, what: str):
     rows = df.limit(max_entries + 1).collect()
     if len(rows) > max_entries:
         raise ValueError(f"{what} has more than {max_entries} entries; "
-                         "raise max_entries or use the join-based operator")
+                         "keep it as a DataFrame and use the join-based text jobs")
     return rows
 
 
 def word_list(lexicon_lines: DataFrame, lexicon: str,
-              max_entries: int = MAX_LEXICON_ENTRIES) -> list[str]:
+              max_entries: int = MAX_INLINE_ENTRIES) -> list[str]:
     """The distinct lines of a one-word-per-line lexicon, as stored."""
     df = (lexicon_lines.where(F.col("lexicon") == lexicon)
           .select(F.col("line").alias("term")).distinct())
@@ -73,7 +73,7 @@ def word_list(lexicon_lines: DataFrame, lexicon: str,
 
 
 def term_map(lexicon_lines: DataFrame, lexicon: str,
-             max_entries: int = MAX_LEXICON_ENTRIES) -> dict[str, str]:
+             max_entries: int = MAX_INLINE_ENTRIES) -> dict[str, str]:
     """The ``term -> value`` map of ``opposites`` or ``slang``."""
     df = (lexicon_entries(lexicon_lines).where(F.col("lexicon") == lexicon)
           .select("term", "value"))
@@ -88,20 +88,28 @@ def stopword_frame(lexicon_lines: DataFrame) -> DataFrame:
 
 @dataclass
 class Lexicons:
-    """The four text lexicons, materialised after a size check."""
+    """The four text lexicons.
 
-    stopwords: list[str] = field(default_factory=list)
-    verbs: list[str] = field(default_factory=list)
-    antonyms: dict[str, str] = field(default_factory=dict)
-    slang: dict[str, str] = field(default_factory=dict)
+    Each is a Python collection when small enough to inline, otherwise a
+    ``(term, value)`` DataFrame (for word lists, value = term).
+    """
+
+    stopwords: list[str] | DataFrame = field(default_factory=list)
+    verbs: list[str] | DataFrame = field(default_factory=list)
+    antonyms: dict[str, str] | DataFrame = field(default_factory=dict)
+    slang: dict[str, str] | DataFrame = field(default_factory=dict)
 
     @classmethod
     def from_lines(cls, lexicon_lines: DataFrame,
-                   max_entries: int = MAX_LEXICON_ENTRIES) -> "Lexicons":
-        """Load all four dictionaries with one size-checked collect."""
-        rows = _checked_collect(lexicon_entries(lexicon_lines), 4 * max_entries, "lexicons")
+                   max_inline: int = MAX_INLINE_ENTRIES) -> "Lexicons":
+        """Load the dictionaries: one count per lexicon, then one collect of
+        the small ones; large ones are kept as DataFrames."""
+        entries = lexicon_entries(lexicon_lines)
+        sizes = {r.lexicon: r.n for r in
+                 entries.groupBy("lexicon").agg(F.count(F.lit(1)).alias("n")).collect()}
+        small = [name for name, n in sizes.items() if n <= max_inline]
         lex = cls()
-        for r in rows:
+        for r in entries.where(F.col("lexicon").isin(*small)).collect() if small else []:
             if r.lexicon in ("stopwords", "verbs"):
                 getattr(lex, r.lexicon).append(r.term)
             elif r.lexicon == "opposites":
@@ -110,6 +118,13 @@ class Lexicons:
                 lex.slang[r.term] = r.value
         lex.stopwords.sort()
         lex.verbs.sort()
+        fields_of = {"stopwords": "stopwords", "verbs": "verbs", "opposites": "antonyms",
+                     "slang": "slang"}
+        for name, n in sizes.items():
+            if n > max_inline and name in fields_of:
+                frame = entries.where(F.col("lexicon") == name).select(
+                    "term", F.coalesce("value", "term").alias("value"))
+                setattr(lex, fields_of[name], frame)
         return lex
 
 

@@ -108,3 +108,25 @@ def test_no_python_udf_in_text_plan(spark):
     lex = Lexicons(stopwords=["a"], verbs=VERBS, antonyms=ANTONYMS, slang={"u": "you"})
     plan = corpus.normalize_corpus(df, lex)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_joined_lexicons_match_inline_lexicons(spark, scale):
+    folder = tables_dir(scale)
+    lines = spark.read.parquet(f"{folder}/lexicon_lines.parquet")
+    inline = Lexicons.from_lines(lines)
+    joined = Lexicons.from_lines(lines, max_inline=0)
+    assert all(not isinstance(getattr(inline, f), type(joined.slang)) for f in
+               ("stopwords", "verbs", "antonyms", "slang"))
+    texts = spark.read.parquet(f"{folder}/labeled_texts.parquet").select("sample_id", "text")
+
+    def rows(df, col="text"):
+        return sorted((r.sample_id, tuple(r[col]) if col == "tokens" else r[col])
+                      for r in df.collect())
+
+    for fn, attr in [(corpus.expand_slang, "slang"), (corpus.tag_negated_verbs, "verbs"),
+                     (corpus.resolve_negated_adjectives, "antonyms"),
+                     (corpus.keep_content_words, "stopwords")]:
+        assert rows(fn(texts, getattr(joined, attr))) == rows(fn(texts, getattr(inline, attr))), attr
+    assert rows(corpus.normalize_corpus(texts, joined), "tokens") == \
+        rows(corpus.normalize_corpus(texts, inline), "tokens")
