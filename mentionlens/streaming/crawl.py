@@ -109,9 +109,77 @@ def monthly_statistics_stream(lines: DataFrame, out_path: str, checkpoint_dir: s
                   .option("checkpointLocation", checkpoint_dir), trigger)
 
 
-def read_monthly_statistics(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current monthly statistics: the partials of all batches added up."""
-    p = spark.read.parquet(out_path)
+def _combine_month_partials(p: DataFrame) -> DataFrame:
+    """Fold many monthly partials into one, in the same row format."""
+    counters = p.where(F.col("entity_id").isNull()).groupBy("month").agg(
+        F.sum("n_lines").alias("n_lines"), F.sum("n_mentions").alias("n_mentions"),
+        F.sum("n_lines_without_entities").alias("n_lines_without_entities"))
+    ids = p.where(F.col("entity_id").isNotNull()).select("month", "entity_id").distinct()
+    return counters.withColumn("entity_id", F.lit(None).cast("string")).unionByName(
+        ids.select("month", "entity_id",
+                   F.lit(None).cast("long").alias("n_lines"),
+                   F.lit(None).cast("long").alias("n_mentions"),
+                   F.lit(None).cast("long").alias("n_lines_without_entities")))
+
+
+def _combine_daily_partials(p: DataFrame) -> DataFrame:
+    return p.groupBy("entity_id", "day").agg(
+        F.sum("n_posts").alias("n_posts"), F.sum("sum_pos").alias("sum_pos"),
+        F.sum("sum_neg").alias("sum_neg"))
+
+
+COMBINERS = {"monthly": _combine_month_partials, "daily": _combine_daily_partials}
+
+
+def _latest_snapshot(spark: SparkSession, snapshots_path: str | None):
+    from mentionlens.session import path_exists
+    if not snapshots_path or not path_exists(spark, snapshots_path):
+        return None, None
+    snaps = spark.read.parquet(snapshots_path)
+    upto = snaps.agg(F.max("upto")).first()[0]
+    return upto, snaps.where(F.col("upto") == F.lit(upto)).drop("upto")
+
+
+def current_partials(spark: SparkSession, out_path: str, snapshots_path: str | None = None,
+                     upto: int | None = None) -> DataFrame:
+    """The latest snapshot (if any) plus the partials of the batches after it
+    (and up to batch ``upto`` when given).
+
+    Batch folders up to the snapshot are pruned by partition filter, so they
+    are not read again.
+    """
+    partials = spark.read.parquet(out_path)
+    if upto is not None:
+        partials = partials.where(F.col("batch_id") <= F.lit(upto))
+    covered, latest = _latest_snapshot(spark, snapshots_path)
+    if latest is None:
+        return partials.drop("batch_id")
+    newer = partials.where(F.col("batch_id") > F.lit(covered)).drop("batch_id")
+    return latest.unionByName(newer)
+
+
+def compact_partials(spark: SparkSession, out_path: str, snapshots_path: str,
+                     kind: str) -> int | None:
+    """Fold the latest snapshot and the partials after it into a new snapshot.
+
+    ``kind`` is ``'monthly'`` or ``'daily'``.  The batches covered are fixed
+    before reading, so batches committed meanwhile are left for the next
+    compaction.  Returns the last batch id covered.  Existing folders stay in
+    place; readers skip the ones a snapshot covers.
+    """
+    upto = spark.read.parquet(out_path).agg(F.max("batch_id")).first()[0]
+    covered, _ = _latest_snapshot(spark, snapshots_path)
+    if upto is None or (covered is not None and covered >= upto):
+        return covered
+    merged = COMBINERS[kind](current_partials(spark, out_path, snapshots_path, upto))
+    merged.write.mode("overwrite").parquet(f"{snapshots_path}/upto={upto}")
+    return upto
+
+
+def read_monthly_statistics(spark: SparkSession, out_path: str,
+                            snapshots_path: str | None = None) -> DataFrame:
+    """Current monthly statistics: snapshot and later partials added up."""
+    p = current_partials(spark, out_path, snapshots_path)
     counters = p.where(F.col("entity_id").isNull()).groupBy("month").agg(
         F.sum("n_lines").alias("n_lines"), F.sum("n_mentions").alias("n_mentions"),
         F.sum("n_lines_without_entities").alias("n_lines_without_entities"))
@@ -138,11 +206,10 @@ def entity_daily_counts_stream(lines: DataFrame, out_path: str, checkpoint_dir:
                   .option("checkpointLocation", checkpoint_dir), trigger)
 
 
-def read_entity_daily_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current per-entity daily counts: the partials of all batches added up."""
-    return spark.read.parquet(out_path).groupBy("entity_id", "day").agg(
-        F.sum("n_posts").alias("n_posts"), F.sum("sum_pos").alias("sum_pos"),
-        F.sum("sum_neg").alias("sum_neg"))
+def read_entity_daily_counts(spark: SparkSession, out_path: str,
+                             snapshots_path: str | None = None) -> DataFrame:
+    """Current per-entity daily counts: snapshot and later partials added up."""
+    return _combine_daily_partials(current_partials(spark, out_path, snapshots_path))
 
 
 def entity_windows_stream(lines: DataFrame, out_path: str, checkpoint_dir: str,
@@ -176,4 +243,4 @@ def await_all(queries) -> None:
 
 __all__ = ["crawl_stream", "ingest_lines", "filter_spam_stream", "monthly_statistics_stream",
            "read_monthly_statistics", "entity_daily_counts_stream", "read_entity_daily_counts",
-           "entity_windows_stream", "await_all"]
+           "entity_windows_stream", "await_all", "compact_partials", "current_partials"]

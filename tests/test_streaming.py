@@ -67,3 +67,22 @@ def test_ingest_is_exactly_once_across_restarts(spark):
     assert ids == [1, 2, 3, 5]
     bad = [(r.line_id, r.reason) for r in spark.read.parquet(f"{root}/quarantine").collect()]
     assert bad == [(4, "bad_date")]
+
+
+def test_compacted_snapshot_gives_the_same_statistics(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    landing = f"{root}/landing"
+    _land(spark, landing, BATCHES[0])
+    _run(spark, landing, lambda s: S.monthly_statistics_stream(s, f"{root}/stats", f"{root}/ck"))
+    assert S.compact_partials(spark, f"{root}/stats", f"{root}/snap", "monthly") is not None
+    _land(spark, landing, BATCHES[1])
+    _run(spark, landing, lambda s: S.monthly_statistics_stream(s, f"{root}/stats", f"{root}/ck"))
+    plain = sorted(map(tuple, S.read_monthly_statistics(spark, f"{root}/stats").collect()))
+    with_snap = sorted(map(tuple, S.read_monthly_statistics(
+        spark, f"{root}/stats", f"{root}/snap").collect()))
+    assert plain == with_snap
+    S.compact_partials(spark, f"{root}/stats", f"{root}/snap", "monthly")
+    again = S.compact_partials(spark, f"{root}/stats", f"{root}/snap", "monthly")
+    assert sorted(map(tuple, S.read_monthly_statistics(
+        spark, f"{root}/stats", f"{root}/snap").collect())) == plain
+    assert again is not None
