@@ -229,6 +229,13 @@ def connectedness_matrix(spark, tables_dir, list_name=D.WATCHLIST,
     return networks.connectedness_matrix(c, watchlist_ids(spark, tables_dir, list_name))
 
 
+def connectedness_matrix_exact(spark, tables_dir, list_name=D.WATCHLIST,
+                               start=D.CONNECTEDNESS_SPAN[0], end=D.CONNECTEDNESS_SPAN[1]):
+    """Connectedness for every ordered pair of a watchlist's ids, matching ids exactly."""
+    c = span_posts(spark, tables_dir, start, end)
+    return networks.connectedness_matrix(c, watchlist_ids(spark, tables_dir, list_name), "exact")
+
+
 def entity_cooccurrence_edges(spark, tables_dir, start=D.YEAR_SPAN[0], end=D.YEAR_SPAN[1]):
     """The directed co-occurrence graph of the span."""
     return networks.cooccurrence_edges(span_posts(spark, tables_dir, start, end))

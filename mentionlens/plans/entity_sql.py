@@ -222,11 +222,12 @@ a AS (SELECT (SELECT count(*) FROM v1) AS n_ids_e1,
              (SELECT count(*) FROM v1 WHERE id IN (SELECT id FROM v2)) AS n_shared)
 SELECT n_ids_e1, n_shared, n_shared::DOUBLE / NULLIF(n_ids_e1 - n_shared, 0) AS indirect FROM a"""
 
-CONNECTEDNESS_MATRIX_SQL = f"""
+def _matrix(hit: str) -> str:
+    return f"""
 WITH c AS ({_C_WEEK}),
 l AS ({_LIST}),
 m AS (SELECT e, id, count(*) AS cnt
-      FROM (SELECT l.e, unnest(c.ids) AS id FROM l JOIN c ON contains(c.entities_raw, l.e))
+      FROM (SELECT l.e, unnest(c.ids) AS id FROM l JOIN c ON {hit})
       GROUP BY e, id),
 tot AS (SELECT e, sum(cnt) AS n_m, count(*) AS n_ids FROM m GROUP BY e),
 sh AS (SELECT a.e AS e1, b.e AS e2, count(*) AS n_sh FROM m a JOIN m b
@@ -241,6 +242,10 @@ v AS (SELECT g.e1, g.e2,
              LEFT JOIN sh ON sh.e1 = g.e1 AND sh.e2 = g.e2)
 SELECT e1, e2, direct, indirect, (direct + indirect) / 2 AS total FROM v"""
 
+
+CONNECTEDNESS_MATRIX_SQL = _matrix("contains(c.entities_raw, l.e)")
+CONNECTEDNESS_MATRIX_EXACT_SQL = _matrix("list_contains(list_distinct(c.ids), l.e)")
+
 ENTITY_COOCCURRENCE_EDGES_SQL = f"""
 WITH c AS ({_C_YEAR}),
 p AS (SELECT row_number() OVER () AS rid, ids, pos + neg AS a FROM c),
@@ -415,6 +420,7 @@ REFERENCE_SQL = {
     "direct_connectedness": DIRECT_CONNECTEDNESS_SQL,
     "indirect_connectedness": INDIRECT_CONNECTEDNESS_SQL,
     "connectedness_matrix": CONNECTEDNESS_MATRIX_SQL,
+    "connectedness_matrix_exact": CONNECTEDNESS_MATRIX_EXACT_SQL,
     "entity_cooccurrence_edges": ENTITY_COOCCURRENCE_EDGES_SQL,
     "entity_timeline": ENTITY_TIMELINE_SQL,
     "high_popularity_periods": HIGH_POPULARITY_PERIODS_SQL,
