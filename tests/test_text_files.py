@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from conftest import WORKED_ARCHIVE
+from worked_archive import WORKED_ARCHIVE
 from mentionlens.sources.text_files import (read_labeled_text_file, read_post_tsv,
                                             read_tsv_archive)
 
