@@ -102,14 +102,31 @@ class Lexicons:
     @classmethod
     def from_lines(cls, lexicon_lines: DataFrame,
                    max_inline: int = MAX_INLINE_ENTRIES) -> "Lexicons":
-        """Load the dictionaries: one count per lexicon, then one collect of
-        the small ones; large ones are kept as DataFrames."""
+        """Load the dictionaries.
+
+        Usually one bounded collect (at most ``4 * max_inline + 1`` rows)
+        returns all four; when it is cut off, the lexicons are counted first
+        and only the small ones are collected.  Lexicons above ``max_inline``
+        are kept as DataFrames.
+        """
         entries = lexicon_entries(lexicon_lines)
-        sizes = {r.lexicon: r.n for r in
-                 entries.groupBy("lexicon").agg(F.count(F.lit(1)).alias("n")).collect()}
-        small = [name for name, n in sizes.items() if n <= max_inline]
+        cap = 4 * max_inline
+        rows = entries.limit(cap + 1).collect()
+        if len(rows) <= cap:
+            sizes: dict[str, int] = {}
+            for r in rows:
+                sizes[r.lexicon] = sizes.get(r.lexicon, 0) + 1
+        else:
+            sizes = {r.lexicon: r.n for r in
+                     entries.groupBy("lexicon").agg(F.count(F.lit(1)).alias("n")).collect()}
+            small_names = [name for name, n in sizes.items() if n <= max_inline]
+            rows = entries.where(F.col("lexicon").isin(*small_names)).collect() \
+                if small_names else []
+        small = {name for name, n in sizes.items() if n <= max_inline}
         lex = cls()
-        for r in entries.where(F.col("lexicon").isin(*small)).collect() if small else []:
+        for r in rows:
+            if r.lexicon not in small:
+                continue
             if r.lexicon in ("stopwords", "verbs"):
                 getattr(lex, r.lexicon).append(r.term)
             elif r.lexicon == "opposites":
