@@ -261,3 +261,28 @@ def entity_author_concentration(posts: DataFrame) -> DataFrame:
     return per.select("entity_id", "month", "n_posts", "n_users",
                       F.col("top.user_id").alias("top_user_id"),
                       ratio(-F.col("top.neg_n"), "n_posts").alias("top_user_share"))
+
+
+def entity_sentiment_shift(posts: DataFrame, threshold: float = 1.0,
+                           min_posts: int = 5) -> DataFrame:
+    """Months in which an entity's mean attitude moved sharply.
+
+    Per entity and UTC month with at least ``min_posts`` posts: the mean
+    ``pos + neg``, the mean of the entity's previous such month, and the
+    change; months whose change is at least ``threshold`` in size are kept.
+    The window runs over monthly aggregates, one row per month.
+    """
+    from pyspark.sql import Window
+    rows = exploded_entities(posts.withColumn("month", utc_month("posted_at")), ["month"])
+    monthly = (rows.groupBy("entity_id", "month")
+               .agg(F.count(F.lit(1)).alias("n_posts"),
+                    F.avg(attitude()).alias("attitude"))
+               .where(F.col("n_posts") >= F.lit(min_posts)))
+    w = Window.partitionBy("entity_id").orderBy("month")
+    with_prev = (monthly.withColumn("previous_month", F.lag("month").over(w))
+                        .withColumn("previous_attitude", F.lag("attitude").over(w)))
+    shift = F.col("attitude") - F.col("previous_attitude")
+    return (with_prev.withColumn("shift", shift)
+            .where(F.abs(F.col("shift")) >= F.lit(threshold))
+            .select("entity_id", "month", "n_posts", "attitude", "previous_month",
+                    "previous_attitude", "shift"))

@@ -151,6 +151,11 @@ def entity_author_concentration(spark, tables_dir):
     return measures.entity_author_concentration(_posts(spark, tables_dir))
 
 
+def entity_sentiment_shift(spark, tables_dir, threshold=1.0, min_posts=5):
+    """Per entity, months whose mean attitude moved sharply from its previous month."""
+    return measures.entity_sentiment_shift(_posts(spark, tables_dir), threshold, min_posts)
+
+
 def approx_entity_user_reach(spark, tables_dir):
     """Per entity and month: posts and approximate distinct users."""
     return measures.approx_entity_user_reach(_posts(spark, tables_dir))

@@ -150,6 +150,19 @@ SELECT entity_id, month, n_posts::BIGINT AS n_posts, n_users, user_id AS top_use
        n::DOUBLE / n_posts AS top_user_share
 FROM r WHERE rk = 1"""
 
+ENTITY_SENTIMENT_SHIFT_SQL = """
+WITH x AS (SELECT strftime(timezone('UTC', posted_at), '%Y-%m') AS month, pos + neg AS a,
+                  unnest(list_distinct([m.entity_id FOR m IN mentions])) AS entity_id
+           FROM posts),
+m AS (SELECT entity_id, month, count(*) AS n_posts, avg(a) AS attitude
+      FROM x GROUP BY entity_id, month HAVING count(*) >= 5),
+w AS (SELECT m.*, lag(month) OVER (PARTITION BY entity_id ORDER BY month) AS previous_month,
+             lag(attitude) OVER (PARTITION BY entity_id ORDER BY month) AS previous_attitude
+      FROM m)
+SELECT entity_id, month, n_posts, attitude, previous_month, previous_attitude,
+       attitude - previous_attitude AS shift
+FROM w WHERE abs(attitude - previous_attitude) >= 1.0"""
+
 MONTHLY_TOP_ENTITIES_SQL = """
 WITH p AS (SELECT strftime(timezone('UTC', posted_at), '%Y-%m') AS month,
                   list_distinct([m.entity_id FOR m IN mentions]) AS ids FROM posts),
@@ -411,6 +424,7 @@ REFERENCE_SQL = {
     "monthly_top_entities": MONTHLY_TOP_ENTITIES_SQL,
     "entity_burst_days": ENTITY_BURST_DAYS_SQL,
     "entity_author_concentration": ENTITY_AUTHOR_CONCENTRATION_SQL,
+    "entity_sentiment_shift": ENTITY_SENTIMENT_SHIFT_SQL,
     "co_mentions": CO_MENTIONS_SQL,
     "k_network": K_NETWORK_SQL,
     "pair_attitude": PAIR_ATTITUDE_SQL,
