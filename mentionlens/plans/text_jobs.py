@@ -110,9 +110,16 @@ def _training_features(spark, tables_dir, num_features, lex=None) -> DataFrame:
     return spam.featurize(load_training_texts(spark, tables_dir), lex, "text", num_features)
 
 
-def fit_spam_model(spark, tables_dir, num_features=D.NUM_FEATURES):
-    """Fit the spam model on all training texts; returns ``(model, lexicons)``."""
+def fit_spam_model(spark, tables_dir, num_features=D.NUM_FEATURES, model_dir: str | None = None):
+    """The spam model and the lexicons its texts are normalised with.
+
+    With ``model_dir`` the model saved there by :func:`train_spam_model` is
+    loaded; otherwise it is fitted on all training texts.
+    """
+    from pyspark.ml.classification import NaiveBayesModel
     lex = _lexicons(spark, tables_dir)
+    if model_dir:
+        return NaiveBayesModel.load(model_dir), lex
     return spam.train_spam_model(_training_features(spark, tables_dir, num_features, lex)), lex
 
 
@@ -125,17 +132,19 @@ def train_spam_model(spark, tables_dir, out_dir: str | None = None,
     return spam.model_summary(feats)
 
 
-def filter_spam(spark, tables_dir, num_features=D.NUM_FEATURES) -> DataFrame:
+def filter_spam(spark, tables_dir, num_features=D.NUM_FEATURES,
+                model_dir: str | None = None) -> DataFrame:
     """Crawl lines (8+ fields) predicted as ham, unchanged."""
-    model, lex = fit_spam_model(spark, tables_dir, num_features)
+    model, lex = fit_spam_model(spark, tables_dir, num_features, model_dir)
     lines = spread(read_table(spark, tables_dir, "post_lines").select("line_id", "line"))
     return spam.filter_spam(lines, model, lex, num_features)
 
 
-def predicted_spam_counts(spark, tables_dir, num_features=D.NUM_FEATURES) -> DataFrame:
+def predicted_spam_counts(spark, tables_dir, num_features=D.NUM_FEATURES,
+                          model_dir: str | None = None) -> DataFrame:
     """Per UTC month of the valid crawl lines: lines, predicted ham, predicted spam."""
     use_utc(spark)
-    model, lex = fit_spam_model(spark, tables_dir, num_features)
+    model, lex = fit_spam_model(spark, tables_dir, num_features, model_dir)
     lines = valid_lines(spread(read_table(spark, tables_dir, "post_lines"))) \
         .select("month", "line", "text")
     scored = spam.predict_ham(model, spam.featurize(lines, lex, "text", num_features))
@@ -146,13 +155,13 @@ def predicted_spam_counts(spark, tables_dir, num_features=D.NUM_FEATURES) -> Dat
 
 def spam_filter_and_index(spark, tables_dir, out_dir: str | None = None,
                           num_features=D.NUM_FEATURES, first=D.INDEX_MONTHS[0],
-                          last=D.INDEX_MONTHS[1]) -> DataFrame:
-    """Train, keep the crawl lines predicted as ham and file them by month.
+                          last=D.INDEX_MONTHS[1], model_dir: str | None = None) -> DataFrame:
+    """Train (or load), keep the crawl lines predicted as ham and file them by month.
 
     Returns ``month, line_id`` of the filed lines, read back from the folders.
     """
     use_utc(spark)
-    model, lex = fit_spam_model(spark, tables_dir, num_features)
+    model, lex = fit_spam_model(spark, tables_dir, num_features, model_dir)
     lines = spread(read_table(spark, tables_dir, "post_lines"))
     ham = spam.filter_spam(lines, model, lex, num_features)
     out = out_dir or fresh_folder(spark, "ham-by-month")

@@ -101,3 +101,14 @@ def test_holdout_split_is_seeded_and_accuracy_is_useful(spark, data_dir):
     assert {r.label for r in rows} == {0.0, 1.0}
     assert sum(r.n_test for r in rows) > 0
     assert rows[0].accuracy > 0.8
+
+
+def test_saved_model_scores_like_a_fresh_one(spark, data_dir):
+    import tempfile
+    from mentionlens.plans import text_jobs
+    folder = f"{data_dir}/sf0.001"
+    model_dir = tempfile.mkdtemp(prefix="spam-model-") + "/model"
+    text_jobs.train_spam_model(spark, folder, out_dir=model_dir).collect()
+    fresh = {r.line_id for r in text_jobs.filter_spam(spark, folder).collect()}
+    loaded = {r.line_id for r in text_jobs.filter_spam(spark, folder, model_dir=model_dir).collect()}
+    assert fresh == loaded and fresh
