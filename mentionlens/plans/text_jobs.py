@@ -26,10 +26,13 @@ def spread(df: DataFrame) -> DataFrame:
     with fewer splits than the cluster has cores is repartitioned first.  A
     large input already has many splits and is left where it is (no shuffle).
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local context (Spark Connect) keep the input as is.
+        return df
+    return df.repartition(parallelism) if partitions < parallelism else df
 
 
 def _lexicons(spark: SparkSession, tables_dir: str) -> Lexicons:
