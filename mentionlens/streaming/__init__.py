@@ -1 +1 @@
-
+"""Structured Streaming versions of the crawl jobs."""
