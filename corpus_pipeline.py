@@ -13,19 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionlens.llm import jobs
-from mentionlens.llm.components import stored
+from mentionlens.llm.components import sent_if_small, stored
 from mentionlens.llm.jaccard_join import near_duplicate_groups
 from mentionlens.llm.piece_encoding import encode_documents
 from mentionlens.sources.tables import read_table
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose id is not in ``unwanted``; rows without an id stay.
-
-    The ids are stored first: a short list is then sent to the documents
-    instead of moving their texts.
-    """
-    return docs.join(stored(unwanted.select("doc_id").distinct(), "unwanted"), "doc_id", "left_anti").select(docs.columns)
+    """The documents whose id is not in ``unwanted``; rows without an id stay."""
+    return docs.join(sent_if_small(unwanted.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -19,6 +19,20 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Rows of a few numbers that may be sent to every task: some 50 MB there.
+SENT_ROWS = 2_000_000
+
+
+def sent_if_small(keys: DataFrame) -> DataFrame:
+    """Store a table of keys and mark it to be sent to all tasks, if it has SENT_ROWS rows at most.
+
+    Joined to texts, a short list then leaves them where they are; a longer one
+    is joined by shuffling both sides.
+    """
+    keys = stored(keys, "keys")
+    return F.broadcast(keys) if keys.count() <= SENT_ROWS else keys
+
+
 def _towards_minimum(links: DataFrame) -> DataFrame:
     """Tie each node's neighbours to the smallest node among them (one star step).
 

@@ -36,7 +36,7 @@ def language_dictionaries(labelled: DataFrame, id_col: str = "doc_id", text_col:
     """
     usable = labelled.where(F.length(text_col).between(200, 10_000)).select(id_col, text_col, lang_col)
     texts: dict[str, list[str]] = {}
-    for row in labelled_sample(usable, lang_col, SAMPLE_TEXTS, id_col).orderBy(F.xxhash64(id_col)).toLocalIterator():
+    for row in labelled_sample(usable, lang_col, SAMPLE_TEXTS, id_col).orderBy(F.xxhash64(id_col)).collect():
         texts.setdefault(row[lang_col], []).append(spelled(row[text_col]))
     return {lang: "\n".join(dict.fromkeys(found)).encode()[:DICTIONARY_BYTES] for lang, found in sorted(texts.items())}
 

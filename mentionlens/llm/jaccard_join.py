@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionlens.llm.components import connected_components, stored
+from mentionlens.llm.components import connected_components, sent_if_small, stored
 from mentionlens.llm.words import Words, distinct, hashed_words, mix, ngrams, pack_by_bucket, slices
 
 #: A shingle in so many texts or more is frequent.
@@ -172,9 +172,9 @@ def _signed(texts: DataFrame, shingle_words: int, percent: int, table) -> DataFr
 
 
 def _packed(entries: DataFrame, n_buckets: int) -> DataFrame:
-    """Index entries (entry list, doc_id, component) as a few rows of bytes for each bucket of entries."""
-    schema = pa.schema([("bucket", pa.int32()), ("entries", pa.binary()), ("docs", pa.binary()),
-                        ("components", pa.binary())])
+    """Index entries (entry list, doc_id, and maybe component) as a few rows of bytes for each bucket of entries."""
+    names = ["entries", "docs", "components"][:len(entries.columns)]
+    schema = pa.schema([("bucket", pa.int32()), *((name, pa.binary()) for name in names)])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
@@ -189,13 +189,13 @@ def _packed(entries: DataFrame, n_buckets: int) -> DataFrame:
             lists = batch.column(0)
             sizes = np.diff(lists.offsets.to_numpy())
             held.append((lists.flatten().to_numpy().view(np.uint64),
-                         *(np.repeat(batch.column(k).to_numpy(), sizes) for k in (1, 2))))
+                         *(np.repeat(batch.column(k).to_numpy(), sizes) for k in range(1, len(names)))))
             if sum(len(x[0]) for x in held) > 2_000_000:
                 yield flush()
         if held:
             yield flush()
 
-    return entries.mapInArrow(pack, "bucket int, entries binary, docs binary, components binary")
+    return entries.mapInArrow(pack, "bucket int, " + ", ".join(f"{name} binary" for name in names))
 
 
 def _unpacked(group: pa.Table, then_by: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -273,29 +273,31 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     table = spark.sparkContext.broadcast(_frequent_table(texts, shingle_words, n_buckets))
     signed = stored(_signed(texts, shingle_words, percent, table), "shingle-index")
 
-    copies = signed.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("first_id"))
-    firsts = stored(signed.join(copies.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi"),
-                    "distinct-sets")
-    common = firsts.where("pairs is not null").select("doc_id", "pairs")
+    # Copies of one set are told apart only here and at the end; the smallest id speaks for them.
+    copies = stored(signed.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("first_id")), "copies")
+    first = (signed.select("doc_id", "n_shingles", (F.col("n_shingles") - F.size("singles")).alias("room"), "key")
+             .join(copies, "key").drop("key").dropDuplicates(["doc_id"]))
+    common = stored(signed.where("pairs is not null").select("doc_id", "pairs")
+                    .join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"), "common-sets")
 
     # Sets with rare shingles: what two prefixes share bounds what the sets can share.
-    rooms = firsts.select("doc_id", "n_shingles", (F.col("n_shingles") - F.size("singles")).alias("room"))
-    a, b = (rooms.select(*(F.col(c).alias(f"{x}_{c}") for c in rooms.columns)) for x in "ab")
+    a, b = (first.select(*(F.col(c).alias(f"{x}_{c}") for c in first.columns)) for x in "ab")
     most = F.col("shared") + F.greatest("a_room", "b_room")
-    met = (_packed(firsts.select("singles", "doc_id", "doc_id"), n_buckets)
+    met = (_packed(signed.select("singles", "doc_id"), n_buckets)
            .groupBy("bucket").applyInArrow(_rare_pairs, "a long, b long, shared long")
            .groupBy("a", "b").agg(F.sum("shared").alias("shared"))
            .join(a, F.col("a") == F.col("a_doc_id")).join(b, F.col("b") == F.col("b_doc_id"))
            .where((100 + percent) * most >= percent * (F.col("a_n_shingles") + F.col("b_n_shingles")))
-           .select("a", "b"))
+           .select(F.least("a_first_id", "b_first_id").alias("a"), F.greatest("a_first_id", "b_first_id").alias("b"))
+           .where("a < b"))
     # Sets of frequent shingles: every set against a few of those it meets.
-    pivots = (_packed(common.select("pairs", "doc_id", "doc_id"), n_buckets)
+    pivots = (_packed(common.select("pairs", "doc_id"), n_buckets)
               .groupBy("bucket").applyInArrow(_pivot_pairs, "a long, b long, shared long").select("a", "b"))
     candidates = stored(met.unionByName(pivots).distinct(), "candidates")
 
     wanted = (candidates.select(F.col("a").alias("doc_id")).unionByName(candidates.select(F.col("b").alias("doc_id")))
               .unionByName(common.select("doc_id")).distinct())
-    sets = stored(texts.join(wanted, "doc_id", "left_semi")
+    sets = stored(texts.join(sent_if_small(wanted), "doc_id", "left_semi")
                   .mapInArrow(_sets(shingle_words), "doc_id long, shingles array<long>"), "shingle-sets")
     links = stored(_similar(candidates, sets, percent), "similar")
     groups = connected_components(links)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mentionlens.llm import (compressed_language, cross_entropy, jaccard_join, kd_search, license_scan, piece_encoding,
                              template_leaks, token_files, toxicity)
+from mentionlens.llm.components import sent_if_small
 from mentionlens.llm.samples import in_training
 from mentionlens.session import fresh_folder
 from mentionlens.sources.tables import read_table
@@ -23,7 +24,7 @@ def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each document resembles those labelled as good, by two language models."""
     documents = read_table(spark, tables_dir, "documents")
     good = read_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    return cross_entropy.cross_entropy_difference(documents, documents.join(good, "doc_id", "left_semi"))
+    return cross_entropy.cross_entropy_difference(documents, documents.join(sent_if_small(good), "doc_id", "left_semi"))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

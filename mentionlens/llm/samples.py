@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mentionlens.llm.components import sent_if_small
+
 
 def in_training(id_col: str):
     """True for four rows in five, by a checksum of the id; the others are held out."""
@@ -22,4 +24,4 @@ def labelled_sample(rows: DataFrame, label: str, per_label: int, id_col: str) ->
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label).drop("place"))
     if len(rows.columns) == 2:
         return picked
-    return rows.join(picked.select(id_col).distinct(), id_col, "left_semi")
+    return rows.join(sent_if_small(picked.select(id_col).distinct()), id_col, "left_semi")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionlens.llm.components import stored
+from mentionlens.llm.components import sent_if_small, stored
 from mentionlens.llm.samples import labelled_sample
 
 WORD = re.compile(r"\w[\w@$*]*")
@@ -204,7 +204,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> dict:
     picked labels only.
     """
     sample = (documents.select("doc_id", "text").where(F.col("text").isNotNull())
-              .join(labelled_sample(labels, "toxic", SAMPLE_ROWS, "doc_id"), "doc_id").select("text", "toxic"))
+              .join(sent_if_small(labelled_sample(labels, "toxic", SAMPLE_ROWS, "doc_id")), "doc_id").select("text", "toxic"))
     sample = stored(sample, "toxicity-sample")
     terms = learn_lexicon(sample)
     rows = np.array(_features(sample, terms, "toxic").collect(), dtype=float).reshape(-1, 4)
