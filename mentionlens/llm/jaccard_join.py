@@ -282,7 +282,7 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
 
     # Sets with rare shingles: what two prefixes share bounds what the sets can share.
     a, b = (first.select(*(F.col(c).alias(f"{x}_{c}") for c in first.columns)) for x in "ab")
-    most = F.col("shared") + F.greatest("a_room", "b_room")
+    most = F.least(F.col("shared") + F.greatest("a_room", "b_room"), "a_n_shingles", "b_n_shingles")
     met = (_packed(signed.select("singles", "doc_id"), n_buckets)
            .groupBy("bucket").applyInArrow(_rare_pairs, "a long, b long, shared long")
            .groupBy("a", "b").agg(F.sum("shared").alias("shared"))
