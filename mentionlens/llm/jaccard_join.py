@@ -35,6 +35,7 @@ TABLE_BITS = 27
 MARKED_SHINGLES = 4_000_000
 #: Sets of a bucket that all its others are compared with before the second look.
 PIVOTS = 3
+SKETCH = ["sketch_0", "sketch_1", "sketch_2", "sketch_3"]
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Words:
@@ -142,10 +143,21 @@ def pair_signatures(rare: np.ndarray, frequent: np.ndarray, percent: int) -> np.
     return np.unique(np.concatenate(out)) if out else np.zeros(0, dtype=np.uint64)
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """256 bits: whether an odd number of shingles falls on each.
+
+    Two sets differ in at least as many shingles as their sketches do in bits.
+    """
+    words = (shingles >> np.uint64(20)) & np.uint64(len(SKETCH) - 1)
+    bits = np.uint64(1) << ((shingles >> np.uint64(24)) & np.uint64(63))
+    return np.array([np.bitwise_xor.reduce(bits[words == w]) for w in range(len(SKETCH))], dtype=np.uint64)
+
+
 def _signed(texts: DataFrame, shingle_words: int, percent: int, table) -> DataFrame:
     """Each text's set size, a key equal for equal sets, and its index entries."""
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("key", pa.int64()),
-                        ("singles", pa.list_(pa.int64())), ("pairs", pa.list_(pa.int64()))])
+                        ("singles", pa.list_(pa.int64())), ("pairs", pa.list_(pa.int64())),
+                        *((name, pa.int64()) for name in SKETCH)])
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = table.value
@@ -157,23 +169,31 @@ def _signed(texts: DataFrame, shingle_words: int, percent: int, table) -> DataFr
                 keys = np.zeros(part.num_rows, dtype=np.uint64)
                 full = sets.counts > 0
                 keys[full] = np.add.reduceat(mix(sets.hashes), sets.first[:-1][full])
-                singles, pairs = [], []
+                singles, pairs, sketches = [], [], np.zeros((len(SKETCH), part.num_rows), dtype=np.uint64)
                 for i, n in enumerate(sets.counts.tolist()):
                     mine, common = sets.hashes[sets.first[i]:][:n], often[sets.first[i]:][:n]
                     rare = mine[~common][:spare(n, percent) + 1]
                     singles.append(rare.view(np.int64))
-                    pairs.append(pair_signatures(rare, mine[common], percent).view(np.int64)
-                                 if n and len(rare) <= spare(n, percent) else None)
+                    pairs.append(None)
+                    if n and len(rare) <= spare(n, percent):
+                        pairs[-1] = pair_signatures(rare, mine[common], percent).view(np.int64)
+                        sketches[:, i] = sketch(mine)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].cast(pa.int64()), pa.array(sets.counts), pa.array(keys.view(np.int64), mask=~full),
-                     pa.array(singles, pa.list_(pa.int64())), pa.array(pairs, pa.list_(pa.int64()))], schema=schema)
+                     pa.array(singles, pa.list_(pa.int64())), pa.array(pairs, pa.list_(pa.int64())),
+                     *map(pa.array, sketches.view(np.int64))], schema=schema)
 
-    return texts.mapInArrow(signed, "doc_id long, n_shingles long, key long, singles array<long>, pairs array<long>")
+    return texts.mapInArrow(signed, "doc_id long, n_shingles long, key long, singles array<long>, pairs array<long>, "
+                            + ", ".join(f"{name} long" for name in SKETCH))
 
 
 def _packed(entries: DataFrame, n_buckets: int) -> DataFrame:
-    """Index entries (entry list, doc_id, and maybe component) as a few rows of bytes for each bucket of entries."""
-    names = ["entries", "docs", "components"][:len(entries.columns)]
+    """Index entries as a few rows of bytes for each bucket of entries.
+
+    The first column holds lists of entries, the second ids, further ones any
+    numbers that go with them.
+    """
+    names = ["entries", "docs", *entries.columns[2:]]
     schema = pa.schema([("bucket", pa.int32()), *((name, pa.binary()) for name in names)])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,19 +254,60 @@ def _rare_pairs(group: pa.Table) -> pa.Table:
     return _pair_table(a, b)
 
 
-def _pivot_pairs(group: pa.Table) -> pa.Table:
+def _numbers(group: pa.Table, column: str) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x, dtype=np.int64) for x in group[column].to_pylist()])
+
+
+class _Close:
+    """Tells which of the sets in a bucket may be similar, by their sizes and sketches."""
+
+    def __init__(self, group: pa.Table, order: np.ndarray, percent: int):
+        self.sizes = _numbers(group, "n_shingles")[order]
+        self.sketches = np.stack([_numbers(group, name)[order] for name in SKETCH]).view(np.uint64)
+        self.percent = percent
+
+    def __call__(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        apart = np.bitwise_count(self.sketches[:, a] ^ self.sketches[:, b]).sum(axis=0, dtype=np.int64)
+        apart = np.maximum(apart, np.abs(self.sizes[a] - self.sizes[b]))
+        return (100 + self.percent) * apart <= (100 - self.percent) * (self.sizes[a] + self.sizes[b])
+
+
+def _pivot_pairs(percent: int):
     """Each entry's texts with the first few of them, in an order that all entries share."""
-    docs = np.concatenate([np.frombuffer(x, dtype=np.int64) for x in group["docs"].to_pylist()])
-    values, docs, _ = _unpacked(group, mix(docs.view(np.uint64)))
-    begins = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
-    sizes = np.diff(np.append(begins, len(values)))
-    first, place = np.repeat(begins, sizes), np.arange(len(values)) - np.repeat(begins, sizes)
-    a, b = [], []
-    for k in range(PIVOTS):
-        later = np.flatnonzero(place > k)
-        a.append(docs[first[later] + k])
-        b.append(docs[later])
-    return _pair_table(a, b)
+    def pairs(group: pa.Table) -> pa.Table:
+        values, docs, order = _unpacked(group, mix(_numbers(group, "docs").view(np.uint64)))
+        close = _Close(group, order, percent)
+        begins = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+        sizes = np.diff(np.append(begins, len(values)))
+        first, place = np.repeat(begins, sizes), np.arange(len(values)) - np.repeat(begins, sizes)
+        a, b = [], []
+        for k in range(PIVOTS):
+            later = np.flatnonzero(place > k)
+            later = later[close(first[later] + k, later)]
+            a.append(docs[first[later] + k])
+            b.append(docs[later])
+        return _pair_table(a, b)
+    return pairs
+
+
+def _apart(percent: int):
+    """Pairs that share an index entry and may be similar, but belong to different components so far."""
+    def pairs(group: pa.Table) -> pa.Table:
+        labels = _numbers(group, "component")
+        values, docs, order = _unpacked(group, labels)
+        labels, close = labels[order], _Close(group, order, percent)
+        begins = np.flatnonzero(np.concatenate([[True], (values[1:] != values[:-1]) | (labels[1:] != labels[:-1])]))
+        ends = np.append(begins[1:], len(values))
+        last = np.searchsorted(values, values[begins], side="right")  # end of the entry's texts
+        a, b = [], []
+        for begin, end, stop in zip(begins.tolist(), ends.tolist(), last.tolist(), strict=True):
+            for one in range(begin, end if end < stop else begin):
+                others = np.arange(end, stop)
+                others = others[close(np.full(len(others), one), others)]
+                a.append(np.full(len(others), docs[one]))
+                b.append(docs[others])
+        return _pair_table(a, b)
+    return pairs
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -277,7 +338,7 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     copies = stored(signed.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("first_id")), "copies")
     first = (signed.select("doc_id", "n_shingles", (F.col("n_shingles") - F.size("singles")).alias("room"), "key")
              .join(copies, "key").drop("key").dropDuplicates(["doc_id"]))
-    common = stored(signed.where("pairs is not null").select("doc_id", "pairs")
+    common = stored(signed.where("pairs is not null").select("doc_id", "pairs", "n_shingles", *SKETCH)
                     .join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"), "common-sets")
 
     # Sets with rare shingles: what two prefixes share bounds what the sets can share.
@@ -291,8 +352,8 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
            .select(F.least("a_first_id", "b_first_id").alias("a"), F.greatest("a_first_id", "b_first_id").alias("b"))
            .where("a < b"))
     # Sets of frequent shingles: every set against a few of those it meets.
-    pivots = (_packed(common.select("pairs", "doc_id"), n_buckets)
-              .groupBy("bucket").applyInArrow(_pivot_pairs, "a long, b long, shared long").select("a", "b"))
+    pivots = (_packed(common.select("pairs", "doc_id", "n_shingles", *SKETCH), n_buckets)
+              .groupBy("bucket").applyInArrow(_pivot_pairs(percent), "a long, b long, shared long").select("a", "b"))
     candidates = stored(met.unionByName(pivots).distinct(), "candidates")
 
     wanted = (candidates.select(F.col("a").alias("doc_id")).unionByName(candidates.select(F.col("b").alias("doc_id")))
@@ -304,8 +365,8 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
 
     # The rest of them: pairs that meet in the index but are not connected so far.
     labelled = common.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "pairs", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    apart = (_packed(labelled, n_buckets).groupBy("bucket").applyInArrow(_apart, "a long, b long, shared long")
+        "pairs", "doc_id", F.coalesce("component", "doc_id").alias("component"), "n_shingles", *SKETCH)
+    apart = (_packed(labelled, n_buckets).groupBy("bucket").applyInArrow(_apart(percent), "a long, b long, shared long")
              .select("a", "b").distinct().join(candidates, ["a", "b"], "left_anti"))
     late = _similar(apart, sets, percent)
     groups = connected_components(links.unionByName(late))
@@ -326,19 +387,3 @@ def _sets(shingle_words: int):
                      pa.ListArray.from_arrays(pa.array(found.first, pa.int32()), pa.array(found.hashes.view(np.int64)))],
                     names=["doc_id", "shingles"])
     return sets
-
-
-def _apart(group: pa.Table) -> pa.Table:
-    """Pairs that share an index entry but belong to different components so far."""
-    labels = np.concatenate([np.frombuffer(x, dtype=np.int64) for x in group["components"].to_pylist()])
-    values, docs, order = _unpacked(group, labels)
-    labels = labels[order]
-    begins = np.flatnonzero(np.concatenate([[True], (values[1:] != values[:-1]) | (labels[1:] != labels[:-1])]))
-    ends = np.append(begins[1:], len(values))
-    last = np.searchsorted(values, values[begins], side="right")  # end of the entry's texts
-    a, b = [], []
-    for begin, end, stop in zip(begins.tolist(), ends.tolist(), last.tolist(), strict=True):
-        if end < stop:
-            a.append(np.repeat(docs[begin:end], stop - end))
-            b.append(np.tile(docs[end:stop], end - begin))
-    return _pair_table(a, b)

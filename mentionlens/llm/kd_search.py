@@ -109,17 +109,18 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
     def abroad(trees: pa.Table, queries: pa.Table) -> pa.Table:
         if not trees.num_rows or not queries.num_rows:
             return _FOUND.empty_table()
-        return _answers(KDTree(trees["vec_id"].to_numpy(), _matrix(trees, "vec")), queries["vec_id"].to_numpy(),
-                        _matrix(queries, "vec"), k, queries["floor"].to_numpy())
+        return _answers(KDTree(trees["vec_id"].to_numpy(), _matrix(trees, "vec")), queries["query_id"].to_numpy(),
+                        _matrix(queries, "query"), k, queries["floor"].to_numpy())
 
     floors = home.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("floor"))
     others = F.array_remove(F.sequence(F.lit(0), F.lit(shards - 1)), F.col("shard"))
-    queries = (sharded.where("asks").join(floors, F.col("vec_id") == F.col("query_id"), "left")
-               .select("vec_id", "vec", F.coalesce(F.col("floor").cast("double"), F.lit(float("-inf"))).alias("floor"),
-                       F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int").alias("block"),
-                       F.explode(others).alias("shard")))
+    asked = sharded.where("asks").select(F.col("vec_id").alias("query_id"), F.col("vec").alias("query"), "shard")
+    queries = (asked.join(floors, "query_id", "left")
+               .select("query_id", "query", F.coalesce(F.col("floor").cast("double"), F.lit(float("-inf"))).alias("floor"),
+                       F.pmod(F.xxhash64("query_id", F.lit(1)), F.lit(blocks)).cast("int").alias("to_block"),
+                       F.explode(others).alias("to_shard")))
     trees = sharded.select("vec_id", "vec", "shard", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    away = trees.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block")).applyInArrow(abroad, schema)
+    away = trees.groupBy("shard", "block").cogroup(queries.groupBy("to_shard", "to_block")).applyInArrow(abroad, schema)
     return _ranked(home.unionByName(away), k)
 
 
