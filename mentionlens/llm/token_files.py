@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,7 +42,7 @@ class WordTokens:
 
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
         for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(found.ids, dtype="<u4").tobytes()
+            yield array("I", found.ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
@@ -63,6 +64,18 @@ class WordTokens:
         return ids
 
 
+_encoders: dict[str, WordTokens] = {}
+
+
+def _encoder(model: str) -> WordTokens:
+    """One encoder per worker process, which keeps its words from task to task."""
+    if model not in _encoders:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        _encoders.clear()
+        _encoders[model] = WordTokens(Tokenizer.from_str(model))
+    return _encoders[model]
+
+
 def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_id: int | None = None,
                       n_files: int | None = None, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every text and write (doc_id, n_tokens, before, part, tokens) in id order.
@@ -76,8 +89,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
     end = b"" if end_id is None else np.array([end_id], dtype="<u4").tobytes()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        words, before, part_id = WordTokens(Tokenizer.from_str(model.value)), 0, TaskContext.get().partitionId()
+        words, before, part_id = _encoder(model.value), 0, TaskContext.get().partitionId()
         for batch in batches:
             for part in slices(batch):
                 rows = [words.encode(text or "") + end for text in part["text"].to_pylist()]
