@@ -187,26 +187,30 @@ def entity_daily_activity(posts: DataFrame, delta: float = 2.0) -> DataFrame:
         "n_positive", "n_negative")
 
 
-def approx_entity_user_reach(posts: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per entity and UTC month: exact posts and HyperLogLog++ distinct users.
+#: Registers of a distinct-count sketch, as a power of two.
+SKETCH_BITS = 14
 
-    ``rsd`` sets the sketch size (0.02: 4,096 registers per group); small
-    groups are counted almost exactly by the sketch's linear-counting range.
+
+def approx_entity_user_reach(posts: DataFrame) -> DataFrame:
+    """Per entity and UTC month: exact posts and approximate distinct users.
+
+    The HyperLogLog sketch keeps small groups exactly and is within about 1% for
+    large ones.
     """
     rows = exploded_entities(posts.withColumn("month", utc_month("posted_at")), ["month"])
     return rows.groupBy("entity_id", "month").agg(
         F.count(F.lit(1)).alias("n_posts"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS))).cast("double").alias("approx_users"))
 
 
-def approx_monthly_distinct_entities(posts: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per UTC month: exact posts and HyperLogLog++ distinct entity ids, in one pass."""
+def approx_monthly_distinct_entities(posts: DataFrame) -> DataFrame:
+    """Per UTC month: exact posts and approximate distinct entity ids, in one pass."""
     rows = posts.select(utc_month("posted_at").alias("month"),
                         F.posexplode_outer("mentions.entity_id").alias("pos_", "entity_id"))
     first = F.col("pos_").isNull() | (F.col("pos_") == 0)
     return rows.groupBy("month").agg(
         F.count_if(first).alias("n_posts"),
-        F.approx_count_distinct("entity_id", rsd).cast("double").alias("approx_entities"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("entity_id", F.lit(SKETCH_BITS))).cast("double").alias("approx_entities"))
 
 
 def monthly_top_entities(posts: DataFrame, k: int = 10) -> DataFrame:

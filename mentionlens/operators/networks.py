@@ -5,17 +5,14 @@ attitude counts *posts*, and its share score divides posts by mentions.  All
 of them start from the posts Ce of an entity and their mentions.
 
 Pair attitude matches a co-mentioned id x against the raw entity text by
-substring.  That is a theta join between the posts of Ce and the candidate
-ids.  Below ``MAX_BROADCAST_CANDIDATES`` (checked with a count) the candidate
-list is broadcast and the posts stay where they are; above it the join is
-rewritten as an exact equi-join: every substring of the raw text whose length
-is one of the candidates' lengths is generated and joined on equality, so
-both sides are shuffled by the substring and no side has to fit in memory.
+substring.  Ids are first matched to the distinct parts of the texts, by
+equality with the parts' substrings, so posts are never compared with ids one
+by one and no list has to fit in a task's memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionlens.functions.mentions import (attitude, distinct_ids, matches,
@@ -23,21 +20,6 @@ from mentionlens.functions.mentions import (attitude, distinct_ids, matches,
 from mentionlens.functions.scores import ratio
 from mentionlens.operators.selection import co_mentions
 
-# Largest candidate list broadcast to the tasks of a substring join.
-MAX_BROADCAST_CANDIDATES = 200_000
-
-
-def checked_small(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Return ``df`` if it has at most ``max_rows`` rows, else raise.
-
-    Used for parameter tables (entity lists) that are broadcast to every task.
-    """
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows")
-    return df
-
-
 def top_k(df: DataFrame, k: int, count_col: str, id_col: str = "other_id",
           by: list[str] | None = None) -> DataFrame:
     """Keep the k rows with the largest ``count_col`` (ties by ``id_col``), ranked from 1.
@@ -72,37 +54,31 @@ def _ce_groups(ce: DataFrame, keys: list[str]) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum(attitude()).alias("sum_a"))
 
 
-def substring_matches(rows: DataFrame, candidates: DataFrame, keys: list[str],
-                      max_broadcast: int = MAX_BROADCAST_CANDIDATES) -> DataFrame:
-    """Pairs of ``rows`` (with ``entities_raw``) and ``candidates`` (with
-    ``other_id``) where the raw text contains the id, equal on ``keys``.
+def substring_matches(rows: DataFrame, ids: DataFrame, id_col: str = "other_id") -> DataFrame:
+    """``rows`` with each id of ``ids`` that their ``entities_raw`` contains.
 
-    Exact in both strategies; see the module docstring.
+    The longest piece of an id without ``:`` or ``;`` lies inside one part of
+    the text between such signs.  Pieces are joined to the substrings of the
+    distinct parts, and the whole id is looked for only in texts with its
+    piece.  An empty id is in every text.
     """
-    n_cand = candidates.limit(max_broadcast + 1).count()
-    if n_cand <= max_broadcast:
-        joined = rows.join(F.broadcast(candidates.withColumnsRenamed(
-            {k: f"_c_{k}" for k in keys})), _rename_cond(keys))
-        return joined.drop(*[f"_c_{k}" for k in keys])
-    lengths = sorted({r[0] for r in candidates.select(F.length("other_id")).distinct().collect()})
-    lens = F.array(*[F.lit(int(n)) for n in lengths if n and n > 0])
-    raw = F.col("entities_raw")
-    subs = F.array_distinct(F.flatten(F.transform(lens, lambda n: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(raw) - n + 1, F.lit(0))),
-        lambda i: F.substring(raw, i, n)))))
-    exploded = rows.withColumn("other_id", F.explode(subs))
-    return exploded.join(candidates, [*keys, "other_id"])
-
-
-def _rename_cond(keys: list[str]) -> Column:
-    cond = raw_contains(F.col("other_id"))
-    for k in keys:
-        cond = cond & (F.col(k) == F.col(f"_c_{k}"))
-    return cond
-
-
-def pair_attitude(posts: DataFrame, entity: str, stopwords=None, match: str = "substring",
-                  max_broadcast: int = MAX_BROADCAST_CANDIDATES) -> DataFrame:
+    pieces = F.split(id_col, "[:;]")
+    longest = F.array_max(F.transform(pieces, lambda x: F.struct(F.length(x).alias("n"), x.alias("piece"))))
+    wanted = ids.select(id_col).distinct().withColumn("piece", longest["piece"])
+    texts = rows.select("entities_raw").distinct()
+    parts = texts.select("entities_raw", F.explode(F.array_distinct(F.split("entities_raw", "[:;]"))).alias("part"))
+    n = F.length("part")
+    inside = F.flatten(F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.transform(
+        F.sequence(F.lit(1), F.greatest(n - i + 1, F.lit(1))), lambda size: F.substring("part", i, size))))
+    found = (parts.select("part").distinct()
+             .select("part", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), inside))).alias("piece"))
+             .join(wanted.select("piece").distinct(), "piece"))
+    hits = (parts.join(found, "part").select("entities_raw", "piece").distinct().join(wanted, "piece")
+            .where(raw_contains(F.col(id_col))).select("entities_raw", id_col))
+    return rows.join(hits, "entities_raw")
+
+
+def pair_attitude(posts: DataFrame, entity: str, stopwords=None, match: str = "substring") -> DataFrame:
     """For each id x co-mentioned with ``entity``: shared posts, doubled mean
     attitude and share score.
 
@@ -121,7 +97,7 @@ def pair_attitude(posts: DataFrame, entity: str, stopwords=None, match: str = "s
                  .groupBy("other_id").agg(F.count(F.lit(1)).alias("n_posts"),
                                           F.sum("a").alias("sum_a")))
     else:
-        hits = substring_matches(_ce_groups(ce, []), cands, [], max_broadcast)
+        hits = substring_matches(_ce_groups(ce, []), cands)
         per = hits.groupBy("other_id").agg(F.sum("n").alias("n_posts"),
                                            F.sum("sum_a").alias("sum_a"))
     return (cands.join(per, "other_id", "left")
@@ -199,23 +175,20 @@ def indirect_connectedness(posts, e1, e2, match="substring") -> DataFrame:
     return connectedness(posts, e1, e2, match).select("n_ids_e1", "n_shared", "indirect")
 
 
-def connectedness_matrix(posts: DataFrame, entities: DataFrame, match: str = "substring",
-                         max_list: int = 10_000) -> DataFrame:
+def connectedness_matrix(posts: DataFrame, entities: DataFrame, match: str = "substring") -> DataFrame:
     """Direct, indirect and total connectedness for every ordered pair of listed ids.
 
-    Each post is matched to the listed ids it contains (a broadcast
-    nested-loop join against the size-checked list), which gives the
+    Each post is matched to the listed ids it contains, which gives the
     membership table ``(e, id, mentions)``.  Shared-id counts are the sparse
     product of that table with itself on ``id``: per id at most |list|² pairs,
     a bound set by the list, not by the data.
     """
-    lst = checked_small(entities.select("entity_id").distinct(), max_list, "entity list")
+    lst = entities.select("entity_id").distinct()
     if match == "exact":
         hits = (posts.select(F.explode(distinct_ids()).alias("entity_id"), "mentions")
-                     .join(F.broadcast(lst), "entity_id"))
+                     .join(lst, "entity_id"))
     else:
-        hits = posts.select("entities_raw", "mentions").join(
-            F.broadcast(lst), raw_contains(F.col("entity_id")))
+        hits = substring_matches(posts.select("entities_raw", "mentions"), lst, "entity_id")
     member = (hits.select(F.col("entity_id").alias("e"),
                           F.explode("mentions.entity_id").alias("id"))
                   .groupBy("e", "id").agg(F.count(F.lit(1)).alias("m")))
@@ -272,4 +245,4 @@ def cooccurrence_edges(posts: DataFrame) -> DataFrame:
 __all__ = ["k_network", "pair_attitude", "positive_network", "negative_network",
            "connectedness", "direct_connectedness", "indirect_connectedness",
            "connectedness_matrix", "cooccurrence_edges", "substring_matches", "top_k",
-           "checked_small", "signed_from_pairs"]
+           "signed_from_pairs"]

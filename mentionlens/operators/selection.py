@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from mentionlens.functions.mentions import mentions_entity, raw_contains
 from mentionlens.functions.time import in_span
 
-# Above this many stop words the filter becomes a join instead of an IN list.
-MAX_INLINE_STOPWORDS = 10_000
-
 
 def posts_between(posts: DataFrame, start, end, end_bound: str = "midnight",
                   ts_column: str = "posted_at") -> DataFrame:
@@ -52,22 +49,15 @@ def entity_mentions(posts: DataFrame) -> DataFrame:
 def drop_stopwords(df: DataFrame, column: str, stopwords) -> DataFrame:
     """Drop rows whose ``lower(column)`` is a stop word.
 
-    ``stopwords`` is a list (an IN list, up to ``MAX_INLINE_STOPWORDS``) or a
-    one-column DataFrame (an anti join, broadcast by adaptive execution when
-    small).
+    ``stopwords`` is a list or a one-column DataFrame; either is joined, so a
+    list of any length works.
     """
     if stopwords is None:
         return df
-    if isinstance(stopwords, DataFrame):
-        words = stopwords.select(F.col(stopwords.columns[0]).alias("_sw")).distinct()
-        return df.join(words, F.lower(F.col(column)) == F.col("_sw"), "left_anti")
-    words = sorted(set(stopwords))
-    if len(words) > MAX_INLINE_STOPWORDS:
-        spark = df.sparkSession
-        return drop_stopwords(df, column, spark.createDataFrame([(w,) for w in words], "w string"))
-    if not words:
-        return df.where(F.col(column).isNotNull())
-    return df.where(~F.lower(F.col(column)).isin(words))
+    if not isinstance(stopwords, DataFrame):
+        stopwords = df.sparkSession.createDataFrame([(w,) for w in sorted(set(stopwords))], "w string")
+    words = stopwords.select(F.col(stopwords.columns[0]).alias("_sw")).distinct()
+    return df.where(F.col(column).isNotNull()).join(words, F.lower(F.col(column)) == F.col("_sw"), "left_anti")
 
 
 def co_mentions(posts: DataFrame, entity: str, stopwords=None) -> DataFrame:

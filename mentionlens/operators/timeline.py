@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mentionlens.functions.mentions import attitude, matches, raw_contains
+from mentionlens.functions.mentions import attitude, matches
 from mentionlens.functions.scores import controversiality, ratio
 from mentionlens.functions.time import (check_span, in_period, in_span, period_count,
                                         period_end_day, period_index, period_start_day)
 from mentionlens.operators.measures import entity_counts
+from mentionlens.operators.networks import substring_matches
 
 TIMELINE_COLUMNS = ["period_start", "period_end", "n_posts", "n_users", "n_entity_posts",
                     "n_entity_users", "popularity", "sum_pos", "sum_neg", "n_positive",
@@ -159,24 +160,20 @@ def low_controversiality_periods(posts, entity, n, start, end, days, delta=2.0,
 
 
 def entity_list_timelines(posts: DataFrame, entities: DataFrame, start, end, days: int,
-                          delta: float = 2.0, end_bound: str = "midnight",
-                          max_list: int = 10_000) -> DataFrame:
+                          delta: float = 2.0, end_bound: str = "midnight") -> DataFrame:
     """The period series of every listed entity in one job (substring matching).
 
-    Each post is matched against the list with a broadcast nested-loop join
-    on ``contains``; the list is a parameter whose size is checked first.
+    Distinct texts are matched to the list once, then joined to the posts.
     Per-period totals are aggregated once and joined on the period number.
     The entity × period grid is generated from the list, so empty periods
     and entities without posts still get rows.
     """
-    from mentionlens.operators.networks import checked_small
-    ids = checked_small(entities.select("entity_id").distinct(), max_list, "entity list")
+    ids = entities.select("entity_id").distinct()
     c = _with_period(posts, start, end, days, end_bound)
     totals = (c.groupBy("period", "user_id").agg(F.count(F.lit(1)).alias("n"))
                .groupBy("period").agg(F.sum("n").alias("n_posts"),
                                       F.count("user_id").alias("n_users")))
-    hits = (c.select("period", "user_id", "pos", "neg", "entities_raw")
-             .join(F.broadcast(ids), raw_contains(F.col("entity_id"))))
+    hits = substring_matches(c.select("period", "user_id", "pos", "neg", "entities_raw"), ids, "entity_id")
     a = attitude()
     per_user = hits.groupBy("entity_id", "period", "user_id").agg(
         F.count(F.lit(1)).alias("n_entity_posts"),

@@ -3,14 +3,12 @@
 Every job in this package computes calendar days and months in UTC, so the
 entry points pin ``spark.sql.session.timeZone`` to UTC.  Jobs that cut lineage
 or write intermediate tables use the shared folder the cluster names in
-``spark.checkpoint.dir``; a private folder is created only when that setting is
-unset and Spark runs in local mode (tests, a laptop).
+``spark.checkpoint.dir``, which is set before the session starts.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,12 +23,17 @@ DEFAULT_CONF = {
 
 
 def build_session(app_name: str = "mentionlens", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with UTC time and adaptive execution on."""
+                  conf: dict[str, str] | None = None, checkpoint_dir: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with UTC time and adaptive execution on.
+
+    ``checkpoint_dir`` is the shared folder for intermediate tables; without it
+    the cluster's own setting holds.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    shared = {"spark.checkpoint.dir": checkpoint_dir} if checkpoint_dir else {}
+    for key, value in {**DEFAULT_CONF, **shared, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     use_utc(spark)
@@ -53,32 +56,12 @@ def _conf_value(spark: SparkSession, key: str) -> str | None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster.
-
-    Reads ``spark.checkpoint.dir`` (or the directory already set on the
-    context).  When neither is set and the master is local, a private folder
-    is made and registered; on a cluster an unset value is an error, because a
-    machine-local folder would not survive the loss of an executor.
-    """
+    """The shared folder named in ``spark.checkpoint.dir``; an error if there is none."""
     root = _conf_value(spark, "spark.checkpoint.dir")
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if root:
-        return root.rstrip("/")
-    master = _conf_value(spark, "spark.master") or ""
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-    root = tempfile.mkdtemp(prefix="mentionlens-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    try:
-        spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
-    return root
+        raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all executors share "
+                           "before the session starts, or give the job an output folder")
+    return root.rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -103,3 +86,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(jpath)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made in this run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)

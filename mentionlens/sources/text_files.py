@@ -58,10 +58,9 @@ def read_raw_post_tsv(spark: SparkSession, paths, on_malformed: str = "fail") ->
 
 
 def month_folders(spark: SparkSession, root: str, start, end) -> list[str]:
-    """The existing bare ``yyyy-MM`` folders under ``root`` for the span's months."""
-    root = root.rstrip("/")
-    return [f"{root}/{m}" for m in months_between_days(start, end)
-            if path_exists(spark, f"{root}/{m}")]
+    """The existing ``yyyy-MM`` and ``month=yyyy-MM`` folders under ``root`` for the span's months."""
+    folders = [f"{root.rstrip('/')}/{name}" for m in months_between_days(start, end) for name in (m, f"month={m}")]
+    return [folder for folder in folders if path_exists(spark, folder)]
 
 
 def read_tsv_archive(spark: SparkSession, root: str, start, end,

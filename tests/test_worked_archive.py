@@ -168,10 +168,21 @@ def test_bad_spans_are_rejected(worked):
         timeline.entity_timeline(worked, "Ada", START, END, 0)
 
 
-def test_substring_join_strategies_agree(spark, data_dir):
-    posts = spark.read.parquet(f"{data_dir}/sf0.01/posts.parquet")
-    c = posts_between(posts, "2015-10-01", "2015-11-04")
-    small = networks.pair_attitude(c, "Marlo_Vintrell", ["the"])
-    large = networks.pair_attitude(c, "Marlo_Vintrell", ["the"], max_broadcast=0)
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
-    assert "BroadcastNestedLoopJoin" not in large._jdf.queryExecution().executedPlan().toString()
+def test_substring_matches_of_odd_ids(spark):
+    texts = ["Ada L.:Ada_Labs:0.9;x:Bo:1", "null;", "", "Ada L.:Ada_Labs:0.9;x:Bo:1"]
+    ids = ["", "Ada", "Labs:0", ";", "Bo:1", "bo", "null"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, entities_raw string")
+    found = networks.substring_matches(rows, spark.createDataFrame([(i,) for i in ids], "other_id string"))
+    assert sorted((r.n, r.other_id) for r in found.collect()) == sorted(
+        (n, i) for n, text in enumerate(texts) for i in ids if i in text)
+
+
+def test_posts_are_not_compared_one_by_one(spark, data_dir):
+    posts = spark.read.parquet(f"{data_dir}/sf0.001/posts.parquet")
+    listed = spark.range(10_001).selectExpr("concat('id', id) AS entity_id").unionByName(
+        spark.createDataFrame([("Marlo_Vintrell",)], "entity_id string"))
+    series = timeline.entity_list_timelines(posts, listed, "2015-10-01", "2015-11-04", 30)
+    assert series.where("popularity > 0").select("entity_id").distinct().count() == 1
+    pairs = networks.pair_attitude(posts, "Marlo_Vintrell", ["the"])
+    for plan in (series, pairs):
+        assert "NestedLoop" not in plan._jdf.queryExecution().executedPlan().toString()
