@@ -5,7 +5,7 @@ column rewritten.  Every stage is computed into its own column before the
 next stage reads it, and the token-level rules read a token array that is
 itself a column, so no expression re-splits a text per token.
 
-A lexicon is either a small Python collection, applied as a literal, or a
+A lexicon is either a Python collection, applied as a literal, or a
 ``(term, value)`` DataFrame (see :class:`mentionlens.sources.lexicons.Lexicons`).
 A DataFrame lexicon is applied by :func:`annotate`: every distinct text is
 split once, its tokens are left-joined to the lexicon, and the annotated
@@ -32,11 +32,18 @@ def _stage(df: DataFrame, col: str, expr) -> DataFrame:
 
 def annotate(texts: DataFrame, col: str, lexicon: DataFrame) -> DataFrame:
     """Add ``_annotated``: the tokens of ``col`` in order as ``(pos, tok, val)``,
-    ``val`` the lexicon value of the token or NULL.  NULL for a NULL text."""
+    ``val`` the lexicon value of the token or NULL.  NULL for a NULL text.
+
+    A common word is in most texts, so its tokens are dealt over slots by their
+    text, and the lexicon is repeated for each slot.
+    """
+    slots = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     distinct = texts.select(F.col(col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
-    tokens = distinct.select("_text", F.posexplode(T.tokens_of(F.col("_text"))).alias("pos", "tok"))
-    terms = lexicon.select(F.col("term").alias("tok"), F.col("value").alias("val"))
-    joined = tokens.join(terms, "tok", "left")
+    tokens = distinct.select("_text", F.pmod(F.hash("_text"), F.lit(slots)).alias("slot"),
+                             F.posexplode(T.tokens_of(F.col("_text"))).alias("pos", "tok"))
+    terms = lexicon.select(F.col("term").alias("tok"), F.col("value").alias("val"),
+                           F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"))
+    joined = tokens.join(terms, ["tok", "slot"], "left")
     grouped = joined.groupBy("_text").agg(F.array_sort(F.collect_list(
         F.struct(F.col("pos").cast("int").alias("pos"), "tok", "val"))).alias(ANNOTATED))
     return texts.join(grouped, texts[col] == grouped["_text"], "left").drop("_text")

@@ -103,27 +103,33 @@ def rebalance_training_set(spark, tables_dir, ham_fraction=D.HAM_FRACTION, seed=
     return spam.rebalance_training_set(load_training_texts(spark, tables_dir), ham_fraction, seed)
 
 
-def _training_features(spark, tables_dir, num_features, lex=None) -> DataFrame:
-    """Features of all training texts.
+def _training_features(spark, tables_dir, num_features, lex=None,
+                       ham_fraction: float | None = None) -> DataFrame:
+    """Features of all training texts, or of all spam and a share of ham.
 
     The training set is not spread: every training task holds dense per-label
     sums over all buckets, so fewer tasks use less memory.
     """
     lex = lex or _lexicons(spark, tables_dir)
-    return spam.featurize(load_training_texts(spark, tables_dir), lex, "text", num_features)
+    texts = load_training_texts(spark, tables_dir)
+    if ham_fraction is not None:
+        texts = spam.rebalance_training_set(texts, ham_fraction, D.SEED)
+    return spam.featurize(texts, lex, "text", num_features)
 
 
-def fit_spam_model(spark, tables_dir, num_features=D.NUM_FEATURES, model_dir: str | None = None):
+def fit_spam_model(spark, tables_dir, num_features=D.NUM_FEATURES, model_dir: str | None = None,
+                   ham_fraction: float | None = None):
     """The spam model and the lexicons its texts are normalised with.
 
     With ``model_dir`` the model saved there by :func:`train_spam_model` is
-    loaded; otherwise it is fitted on all training texts.
+    loaded; otherwise it is fitted on all training texts, or with
+    ``ham_fraction`` on all spam and that share of ham.
     """
     from pyspark.ml.classification import NaiveBayesModel
     lex = _lexicons(spark, tables_dir)
     if model_dir:
         return NaiveBayesModel.load(model_dir), lex
-    return spam.train_spam_model(_training_features(spark, tables_dir, num_features, lex)), lex
+    return spam.train_spam_model(_training_features(spark, tables_dir, num_features, lex, ham_fraction)), lex
 
 
 def train_spam_model(spark, tables_dir, out_dir: str | None = None,
@@ -158,13 +164,15 @@ def predicted_spam_counts(spark, tables_dir, num_features=D.NUM_FEATURES,
 
 def spam_filter_and_index(spark, tables_dir, out_dir: str | None = None,
                           num_features=D.NUM_FEATURES, first=D.INDEX_MONTHS[0],
-                          last=D.INDEX_MONTHS[1], model_dir: str | None = None) -> DataFrame:
+                          last=D.INDEX_MONTHS[1], model_dir: str | None = None,
+                          ham_fraction: float | None = None) -> DataFrame:
     """Train (or load), keep the crawl lines predicted as ham and file them by month.
 
+    ``ham_fraction`` trains on a rebalanced set (see :func:`fit_spam_model`).
     Returns ``month, line_id`` of the filed lines, read back from the folders.
     """
     use_utc(spark)
-    model, lex = fit_spam_model(spark, tables_dir, num_features, model_dir)
+    model, lex = fit_spam_model(spark, tables_dir, num_features, model_dir, ham_fraction)
     lines = spread(read_table(spark, tables_dir, "post_lines"))
     ham = spam.filter_spam(lines, model, lex, num_features)
     out = out_dir or fresh_folder(spark, "ham-by-month")

@@ -5,10 +5,10 @@ loading rules: stop words and verbs are kept exactly as stored; antonyms map
 both ways with the later line winning; slang maps ``term-expansion`` with
 double spaces deleted from the expansion, the later line winning.
 
-Text jobs apply a small lexicon inside JVM expressions, as a literal set or
-map, after checking its size against ``max_inline``.  A larger lexicon stays a
-``(term, value)`` DataFrame and the text jobs join tokens to it instead (see
-:mod:`mentionlens.operators.corpus`).
+Text jobs apply a lexicon in the form that the caller chooses: as literals
+inside JVM expressions, which suits word lists kept by hand, or as a
+``(term, value)`` DataFrame that tokens are joined to, which suits any size
+(see :mod:`mentionlens.operators.corpus`).  Both give the same texts.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lexicon applied as an expression literal; larger ones are joined.
-MAX_INLINE_ENTRIES = 5_000
+# Lexicon names as stored, and the fields of Lexicons that hold them.
+FIELDS = {"stopwords": "stopwords", "verbs": "verbs", "opposites": "antonyms", "slang": "slang"}
 
 
 def lexicon_entries(lexicon_lines: DataFrame) -> DataFrame:
@@ -56,30 +56,6 @@ def lexicon_entries(lexicon_lines: DataFrame) -> DataFrame:
     return words.unionByName(last)
 
 
-def _checked_collect(df: DataFrame, max_entries: int, what: str):
-    rows = df.limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        raise ValueError(f"{what} has more than {max_entries} entries; "
-                         "keep it as a DataFrame and use the join-based text jobs")
-    return rows
-
-
-def word_list(lexicon_lines: DataFrame, lexicon: str,
-              max_entries: int = MAX_INLINE_ENTRIES) -> list[str]:
-    """The distinct lines of a one-word-per-line lexicon, as stored."""
-    df = (lexicon_lines.where(F.col("lexicon") == lexicon)
-          .select(F.col("line").alias("term")).distinct())
-    return sorted(r.term for r in _checked_collect(df, max_entries, lexicon))
-
-
-def term_map(lexicon_lines: DataFrame, lexicon: str,
-             max_entries: int = MAX_INLINE_ENTRIES) -> dict[str, str]:
-    """The ``term -> value`` map of ``opposites`` or ``slang``."""
-    df = (lexicon_entries(lexicon_lines).where(F.col("lexicon") == lexicon)
-          .select("term", "value"))
-    return {r.term: r.value for r in _checked_collect(df, max_entries, lexicon)}
-
-
 def stopword_frame(lexicon_lines: DataFrame) -> DataFrame:
     """Stop words as a one-column ``word`` DataFrame, for join-based filters."""
     return (lexicon_lines.where(F.col("lexicon") == "stopwords")
@@ -90,8 +66,8 @@ def stopword_frame(lexicon_lines: DataFrame) -> DataFrame:
 class Lexicons:
     """The four text lexicons.
 
-    Each is a Python collection when small enough to inline, otherwise a
-    ``(term, value)`` DataFrame (for word lists, value = term).
+    Each is a Python collection, applied as a literal, or a ``(term, value)``
+    DataFrame that is joined (for word lists, value = term).
     """
 
     stopwords: list[str] | DataFrame = field(default_factory=list)
@@ -100,49 +76,21 @@ class Lexicons:
     slang: dict[str, str] | DataFrame = field(default_factory=dict)
 
     @classmethod
-    def from_lines(cls, lexicon_lines: DataFrame,
-                   max_inline: int = MAX_INLINE_ENTRIES) -> "Lexicons":
-        """Load the dictionaries.
-
-        Usually one bounded collect (at most ``4 * max_inline + 1`` rows)
-        returns all four; when it is cut off, the lexicons are counted first
-        and only the small ones are collected.  Lexicons above ``max_inline``
-        are kept as DataFrames.
+    def from_lines(cls, lexicon_lines: DataFrame, joined: bool = False) -> "Lexicons":
+        """Load the dictionaries, as literals or, with ``joined``, as DataFrames.
+
+        Literals are read once, through Spark's driver, and looked up for each
+        token; choose ``joined`` for dictionaries of many thousand entries.
         """
-        entries = lexicon_entries(lexicon_lines)
-        cap = 4 * max_inline
-        rows = entries.limit(cap + 1).collect()
-        if len(rows) <= cap:
-            sizes: dict[str, int] = {}
-            for r in rows:
-                sizes[r.lexicon] = sizes.get(r.lexicon, 0) + 1
-        else:
-            sizes = {r.lexicon: r.n for r in
-                     entries.groupBy("lexicon").agg(F.count(F.lit(1)).alias("n")).collect()}
-            small_names = [name for name, n in sizes.items() if n <= max_inline]
-            rows = entries.where(F.col("lexicon").isin(*small_names)).collect() \
-                if small_names else []
-        small = {name for name, n in sizes.items() if n <= max_inline}
-        lex = cls()
-        for r in rows:
-            if r.lexicon not in small:
-                continue
-            if r.lexicon in ("stopwords", "verbs"):
-                getattr(lex, r.lexicon).append(r.term)
-            elif r.lexicon == "opposites":
-                lex.antonyms[r.term] = r.value
-            elif r.lexicon == "slang":
-                lex.slang[r.term] = r.value
-        lex.stopwords.sort()
-        lex.verbs.sort()
-        fields_of = {"stopwords": "stopwords", "verbs": "verbs", "opposites": "antonyms",
-                     "slang": "slang"}
-        for name, n in sizes.items():
-            if n > max_inline and name in fields_of:
-                frame = entries.where(F.col("lexicon") == name).select(
-                    "term", F.coalesce("value", "term").alias("value"))
-                setattr(lex, fields_of[name], frame)
-        return lex
+        entries = lexicon_entries(lexicon_lines).where(F.col("term").isNotNull())
+        if joined:
+            return cls(**{name: entries.where(F.col("lexicon") == lexicon)
+                          .select("term", F.coalesce("value", "term").alias("value"))
+                          for lexicon, name in FIELDS.items()})
+        found: dict[str, dict] = {lexicon: {} for lexicon in FIELDS}
+        for r in entries.where(F.col("lexicon").isin(*FIELDS)).collect():
+            found[r.lexicon][r.term] = r.value
+        return cls(sorted(found["stopwords"]), sorted(found["verbs"]), found["opposites"], found["slang"])
 
 
 def load_labeled_texts(labeled_texts: DataFrame) -> DataFrame:

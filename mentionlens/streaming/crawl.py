@@ -5,8 +5,10 @@ line``) in a landing folder; :func:`crawl_stream` reads them in arrival
 order.  Progress is recorded in each query's checkpoint folder, so a query
 restarted after a stop resumes where it left off:
 
-* :func:`ingest_lines` and :func:`filter_spam_stream` use the file sink,
-  which commits every micro-batch exactly once.
+* :func:`ingest_lines` uses the file sink, which commits every micro-batch
+  exactly once.
+* :func:`filter_spam_stream` scores every micro-batch like a table and writes
+  its ham lines into a folder named by the batch id, which a replay overwrites.
 * :func:`monthly_statistics_stream` and :func:`entity_daily_counts_stream`
   write one partial aggregate per micro-batch into a folder named by the
   batch id.  A replayed batch has the same id and input, so it overwrites its
@@ -70,15 +72,20 @@ def ingest_lines(lines: DataFrame, archive_path: str, quarantine_path: str,
 def filter_spam_stream(lines: DataFrame, model, lexicons: Lexicons, out_path: str,
                        checkpoint_dir: str, num_features: int = spam.NUM_FEATURES,
                        trigger: dict | None = None) -> StreamingQuery:
-    """Score arriving lines with a fixed model and pass on the ham lines unchanged."""
-    ham = spam.filter_spam(lines.select("line_id", "line"), model, lexicons, num_features)
-    return _start(ham.writeStream.format("parquet")
-                  .option("checkpointLocation", checkpoint_dir)
-                  .option("path", out_path), trigger)
+    """Score arriving lines with a fixed model and pass on the ham lines unchanged.
+
+    ``out_path`` gets one ``batch_id=<n>`` folder per micro-batch.  Lexicons may
+    be literals or DataFrames, as in the batch job.
+    """
+    def ham(batch: DataFrame) -> DataFrame:
+        return spam.filter_spam(batch.select("line_id", "line"), model, lexicons, num_features)
+
+    return _start(lines.writeStream.foreachBatch(_partials(out_path, ham))
+                  .option("checkpointLocation", checkpoint_dir), trigger)
 
 
 def _partials(out_path: str, aggregate):
-    """A ``foreachBatch`` writer of one partial aggregate per batch id."""
+    """A ``foreachBatch`` writer of one partial result per batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
         aggregate(batch).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
     return write

@@ -112,3 +112,18 @@ def test_saved_model_scores_like_a_fresh_one(spark, data_dir):
     fresh = {r.line_id for r in text_jobs.filter_spam(spark, folder).collect()}
     loaded = {r.line_id for r in text_jobs.filter_spam(spark, folder, model_dir=model_dir).collect()}
     assert fresh == loaded and fresh
+
+
+def test_program_trains_on_the_rebalanced_set_and_files_ham_by_month(spark, data_dir):
+    from mentionlens.plans import text_jobs
+    from mentionlens.sources.crawl import valid_lines
+    folder = f"{data_dir}/sf0.001"
+    filed = {(r.month, r.line_id) for r in
+             text_jobs.spam_filter_and_index(spark, folder, ham_fraction=0.23).collect()}
+    texts = spam.rebalance_training_set(text_jobs.load_training_texts(spark, folder), 0.23, 42)
+    lex = Lexicons.from_lines(spark.read.parquet(f"{folder}/lexicon_lines.parquet"))
+    model = spam.train_spam_model(spam.featurize(texts, lex))
+    lines = spark.read.parquet(f"{folder}/post_lines.parquet")
+    kept = {r.line_id for r in spam.filter_spam(lines, model, lex).collect()}
+    months = {r.line_id: r.month for r in valid_lines(lines).select("line_id", "month").collect()}
+    assert filed == {(months[i], i) for i in kept if i in months} and filed

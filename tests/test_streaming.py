@@ -4,8 +4,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from mentionlens.operators import spam
 from mentionlens.operators.measures import grouped_counts
 from mentionlens.sources.crawl import valid_lines
+from mentionlens.sources.lexicons import Lexicons
 from mentionlens.streaming import crawl as S
 
 
@@ -86,3 +88,26 @@ def test_compacted_snapshot_gives_the_same_statistics(spark):
     assert sorted(map(tuple, S.read_monthly_statistics(
         spark, f"{root}/stats", f"{root}/snap").collect())) == plain
     assert again is not None
+
+
+def test_spam_stream_applies_a_large_lexicon_like_the_batch_job(spark):
+    # A made-up slang list of 6,000 entries that all mean "prize".
+    lexicon = spark.range(6000).select(
+        F.lit("slang").alias("lexicon"), F.col("id").cast("int").alias("line_no"),
+        F.concat(F.lit("zz"), F.col("id").cast("string"), F.lit("-prize")).alias("line"))
+    train = spark.createDataFrame([(0.0, ["prize"]), (1.0, ["lunch"])], "label double, tokens array<string>")
+    model = spam.train_spam_model(spam.hash_term_features(train, 1 << 10))
+    texts = {1: "zz17 zz5999", 2: "lunch", 3: "zz0", 4: "lunch lunch zz4242"}
+    rows = [(i, "2015-11-02", None, "\t".join(["1", "u", "date", "null;", "1 -1", "en", "", text]))
+            for i, text in texts.items()]
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    joined = Lexicons.from_lines(lexicon, joined=True)
+    for part in (rows[:2], rows[2:]):
+        _land(spark, f"{root}/landing", part)
+        _run(spark, f"{root}/landing", lambda s: S.filter_spam_stream(
+            s, model, joined, f"{root}/ham", f"{root}/ck", 1 << 10))
+    lines = spark.createDataFrame(rows, S.CRAWL_SCHEMA).select("line_id", "line")
+    streamed = sorted((r.line_id, r.line) for r in spark.read.parquet(f"{root}/ham").collect())
+    assert streamed == [(i, line) for i, _, _, line in rows if i in (2, 4)]
+    for lex in (joined, Lexicons.from_lines(lexicon)):
+        assert sorted(map(tuple, spam.filter_spam(lines, model, lex, 1 << 10).collect())) == streamed

@@ -115,7 +115,7 @@ def test_joined_lexicons_match_inline_lexicons(spark, scale):
     folder = tables_dir(scale)
     lines = spark.read.parquet(f"{folder}/lexicon_lines.parquet")
     inline = Lexicons.from_lines(lines)
-    joined = Lexicons.from_lines(lines, max_inline=0)
+    joined = Lexicons.from_lines(lines, joined=True)
     assert all(not isinstance(getattr(inline, f), type(joined.slang)) for f in
                ("stopwords", "verbs", "antonyms", "slang"))
     texts = spark.read.parquet(f"{folder}/labeled_texts.parquet").select("sample_id", "text")
