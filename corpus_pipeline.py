@@ -35,8 +35,11 @@ def not_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return without(docs, near_duplicate_groups(docs).where("doc_id <> component_id"))
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Texts are linked if they share four fifths of their runs of five words.
+    """
+    return without(docs, near_duplicate_groups(docs, shingle_words=5, percent=80).where("doc_id <> component_id"))
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mentionlens.llm.components import connected_components
 from mentionlens.llm.jaccard_join import near_duplicate_groups
 
@@ -50,3 +51,13 @@ def test_long_chain_is_one_component(spark):
     links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = connected_components(links.unionByName(links.limit(5))).collect()
     assert sorted(r.node for r in found) == list(range(201)) and {r.component for r in found} == {0}
+
+
+def test_corpus_keeps_one_of_two_slightly_edited_texts(spark, documents):
+    words = [f"w{i}" for i in range(100)]
+    changed = ["other" if i in (30, 70) else w for i, w in enumerate(words)]
+    longer = [f"v{i}" for i in range(100)]
+    rows = [(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join(longer)),
+            (4, " ".join(longer + [f"u{i}" for i in range(22)])), (5, "a text of its own"), (6, None)]
+    kept = corpus_pipeline.one_of_each_group(spark, documents(rows), "").collect()
+    assert sorted(r.doc_id for r in kept) == [1, 3, 5, 6]
