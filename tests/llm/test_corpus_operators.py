@@ -106,3 +106,18 @@ def test_texts_like_the_target_score_lower(documents):
     found = {r.doc_id: r.difference for r in scored}
     assert len(scored) == len(rows) and found[1] < 0 < found[2] and found[900] is None and found[902] is None
     assert cross_entropy.cross_entropy_difference(documents([]), documents([])).collect() == []
+
+
+@pytest.mark.parametrize("sent", [2_000_000, 2, 0])
+def test_seldom_words_count_in_a_large_corpus(documents, monkeypatch, sent):
+    monkeypatch.setattr(cross_entropy, "SENT_ENTRIES", sent)
+    rows = [(i, "comet orbit" if i % 2 else "butter sugar") for i in range(8)] + [(8, "orbit comet"), (9, "w " * 1_200_000)]
+    table = documents(rows)
+    scored = cross_entropy.cross_entropy_difference(table, table.where("doc_id < 8 and doc_id % 2 = 1")).collect()
+    found = {r.doc_id: r.difference for r in scored}
+    # 1,200,018 words in the corpus, 8 in the target; 5 words of the vocabulary and one place for all others
+    n, size = 1_200_018, 6
+    first = np.log(5 / (8 + size) / (6 / (n + size)))
+    second = np.log((0.6 * 4 / 4 + 0.4 * 5 / (8 + size)) / (0.6 * 4 / 5 + 0.4 * 6 / (n + size)))
+    assert found[1] == pytest.approx(-(first + second) / 2)
+    assert found[8] == pytest.approx(-first) and found[1] < 0 < found[9]
