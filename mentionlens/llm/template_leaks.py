@@ -5,14 +5,15 @@ benchmark items, so that a question with other figures keeps its template.
 Windows of template words are hashed and joined; each document that shares one
 is then laid along the item word by word.  It counts as a leak if enough words
 agree and its slots are filled consistently: the same value of the item always
-became the same value in the document.
+became the same value in the document.  Each copy is judged by itself, so that
+one with other figures does not hide a verbatim one.
 
 Everything is a column expression, a join or an aggregate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Words of a window; every STRIDE-th window of a document is looked up among all
@@ -56,38 +57,60 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     Items with fewer than WINDOW words are not searched for.  Null and empty
     texts hold nothing.  Rows that repeat a document or an item count once.
     """
+    item, pair = ["item_id", "item_key"], ["doc_id", "doc_key", "item_id", "item_key"]
     items = (benchmark.select(F.col(item_col).alias("item_id"), _plain(F.col(item_text_col)).alias("plain"))
              .where(F.col("plain").isNotNull()).dropDuplicates(["item_id", "plain"])
-             .select("item_id", "plain", _words(_template(F.col("plain"))).alias("item_words")))
-    asked = items.select("item_id", "item_words", F.explode(_windows("item_words", 1)).alias("w"))
+             .select("item_id", F.xxhash64("plain").alias("item_key"), "plain", _words(_template(F.col("plain"))).alias("item_words")))
+    asked = items.select(*item, "item_words", F.explode(_windows("item_words", 1)).alias("w"))
     slots = F.size(F.filter(F.slice("item_words", F.col("w.place") + 1, WINDOW), lambda x: x.startswith("<")))
-    asked = asked.where(2 * slots <= WINDOW).select("item_id", F.col("w.place").alias("item_place"), F.col("w.hash").alias("hash"))
-
-    texts = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
-    looked = (texts.select("doc_id", _words(_template(_plain(F.col("text")))).alias("words"))
-              .select("doc_id", F.explode(_windows("words", STRIDE)).alias("w"))
-              .select("doc_id", F.col("w.place").alias("place"), F.col("w.hash").alias("hash")))
-    met = (looked.join(asked, "hash").select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-           .groupBy("doc_id", "item_id").agg(F.collect_set("shift").alias("shifts")))
-
-    # Lay each document that shares a window along the item.
-    aligned = (texts.join(met, "doc_id").join(items, "item_id")
-               .select("doc_id", "item_id", "shifts", "item_words", _words(F.col("plain")).alias("item_values"),
+    asked = asked.where(2 * slots <= WINDOW).select(*item, F.size("item_words").alias("n_words"),
+                                                    F.col("w.place").alias("item_place"), F.col("w.hash").alias("hash"))
+
+    texts = (documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
+             .withColumn("doc_key", F.xxhash64("text")))
+    looked = (texts.select("doc_id", "doc_key", _words(_template(_plain(F.col("text")))).alias("words"))
+              .select("doc_id", "doc_key", F.explode(_windows("words", STRIDE)).alias("w"))
+              .select("doc_id", "doc_key", F.col("w.place").alias("place"), F.col("w.hash").alias("hash")))
+    hits = looked.join(asked, "hash").select(*pair, "n_words", (F.col("place") - F.col("item_place")).alias("shift"), "item_place")
+
+    # Shifts less than an item apart belong to one passage, with words added or left out.
+    along = Window.partitionBy(*pair).orderBy("shift")
+    begins = F.coalesce(F.col("shift") - F.lag("shift").over(along) >= F.col("n_words"), F.lit(True))
+    passages = (hits.withColumn("begins", begins.cast("int")).withColumn("passage", F.sum("begins").over(along))
+                .groupBy(*pair, "passage").agg(F.collect_set(F.struct("shift", "item_place")).alias("hits"))
+                .withColumn("shifts", F.array_distinct("hits.shift")))
+    alone = F.transform("shifts", lambda s: F.array(F.struct(s.alias("shift"), F.lit(0).alias("item_place"))))
+    met = (passages.select(*pair, F.when(F.size("shifts") > 1, F.concat(alone, F.array("hits"))).otherwise(alone).alias("ways"))
+           .groupBy(*pair).agg(F.flatten(F.collect_list("ways")).alias("ways")))
+
+    def nearest(i: Column) -> Column:
+        """The shift of the shared window nearest to a place; among equals, one that keeps the value."""
+        return F.array_min(F.transform("way", lambda hit: F.struct(
+            F.greatest(hit.item_place - i, i - hit.item_place - (WINDOW - 1), F.lit(0)).alias("distance"),
+            (~F.get("values", i + hit.shift).eqNullSafe(F.get("item_values", i))).alias("changed"),
+            hit.shift.alias("shift")))).shift
+
+    # Lay each document that shares a window along the item, in every way that the windows allow.
+    aligned = (texts.join(met, ["doc_id", "doc_key"]).join(items, item)
+               .select(*pair, "ways", "item_words", _words(F.col("plain")).alias("item_values"),
                        _plain(F.col("text")).alias("doc_plain"))
                .select("*", _words(_template(F.col("doc_plain"))).alias("words"), _words(F.col("doc_plain")).alias("values"))
-               .select("doc_id", "item_id", F.size("item_words").alias("n_words"), F.explode("shifts").alias("shift"),
-                       "item_words", "item_values", "words", "values")
-               .select("doc_id", "item_id", "n_words", F.explode(F.transform("item_words", lambda word, i: F.struct(
+               .select(*pair, F.posexplode("ways").alias("number", "way"), "item_words", "item_values", "words", "values")
+               .select(*pair, "number", F.size("item_words").alias("n_words"), "item_words", "item_values", "words", "values",
+                       F.explode(F.array(F.transform("item_words", lambda _, i: i + nearest(i)))).alias("places"))
+               .select(*pair, "number", "n_words", F.explode(F.transform("item_words", lambda word, i: F.struct(
                    i.alias("place"), word.alias("word"), F.get("item_values", i).alias("value"),
-                   (F.get("words", i + F.col("shift")) == word).alias("same"),
-                   F.get("values", i + F.col("shift")).alias("doc_value")))).alias("at"))
-               .where("at.same").select("doc_id", "item_id", "n_words", "at.*"))
+                   (F.get("words", F.get("places", i)) == word).alias("same"),
+                   F.get("values", F.get("places", i)).alias("doc_value")))).alias("at"))
+               .where("at.same").select(*pair, "number", "n_words", "at.*"))
     slot = F.col("word").startswith("<") & (F.col("word") != "<unit>")
     filled = F.when(slot, F.struct("word", F.lower("value").alias("value"), F.lower("doc_value").alias("doc_value")))
-    found = aligned.groupBy("doc_id", "item_id", "n_words").agg(
+    found = aligned.groupBy(*pair, "number", "n_words").agg(
         F.count_distinct("place").alias("n_same"), F.collect_set(filled).alias("slots"))
     sources = F.size(F.array_distinct(F.transform("slots", lambda s: F.struct(s.word, s.value))))
+    changed = F.size(F.filter("slots", lambda s: s.value != s.doc_value))
     return (found.withColumn("coverage", F.col("n_same") / F.col("n_words"))
             .where((F.col("coverage") >= COVERAGE) & (F.size("slots") == sources))
-            .select("doc_id", "item_id", "coverage", F.size("slots").alias("n_slots"),
-                    F.size(F.filter("slots", lambda s: s.value != s.doc_value)).alias("changed_slots")))
+            .groupBy("doc_id", "item_id")
+            .agg(F.max(F.struct("coverage", (-changed).alias("kept"), F.size("slots").alias("n_slots"))).alias("best"))
+            .select("doc_id", "item_id", "best.coverage", "best.n_slots", (-F.col("best.kept")).alias("changed_slots")))

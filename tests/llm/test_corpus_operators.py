@@ -51,6 +51,17 @@ def test_leaks_with_other_figures(spark, documents):
     assert found[1].changed_slots == 0 and found[2].changed_slots == 2
 
 
+def test_each_copy_of_an_item_is_judged_by_itself(spark, documents):
+    item = "A train leaves the old station at 9 and travels 120 km before it meets another train which left at 9 too"
+    names = ("we know that the slow boat goes by Bonn Mainz Worms and then it comes back by Worms Mainz Bonn "
+             "to the place where it began its way")
+    benchmark = spark.createDataFrame([(7, item), (8, names)], "item_id long, text string")
+    rows = [(1, f"{item}. Now with other figures: {item.replace('120', '240')}"),
+            (2, names.replace("Mainz Worms and", "Mainz Speyer Worms and")), (3, item.replace("at 9 and", "at 8 and"))]
+    found = {(r.doc_id, r.item_id): r.changed_slots for r in template_leaks.find_leaks(documents(rows), benchmark).collect()}
+    assert found == {(1, 7): 0, (2, 8): 0}
+
+
 def test_url_parts_and_rules(spark):
     rows = [(1, "HTTP://WWW.A.Example.com/de/x?q#f"), (2, "https://example.net/en/1"), (3, "ftp://b.net"), (4, None),
             (5, "no address"), (6, "x://notexample.com/de/"), (7, "x://h?u=a://b/c")]
