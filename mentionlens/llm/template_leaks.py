@@ -2,7 +2,8 @@
 
 Numbers, names and units are replaced by typed placeholders, in documents as in
 benchmark items, so that a question with other figures keeps its template.
-Windows of template words are hashed and joined; each document that shares one
+Windows of template words are hashed and joined.  Items too short for a window,
+or made mostly of placeholders, are looked up by their very words instead.  Each document that shares one
 is then laid along the item word by word.  It counts as a leak if enough words
 agree and its slots are filled consistently: the same value of the item always
 became the same value in the document.  Each copy is judged by itself, so that
@@ -16,9 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Words of a window; every STRIDE-th window of a document is looked up among all
-#: windows of the items, so no shared run of WINDOW + STRIDE - 1 words is missed.
-WINDOW, STRIDE = 8, 4
+from mentionlens.llm.components import sent_if_small
+
+#: Words of a window; all windows of a document are looked up among all windows of the items.
+WINDOW = 8
 #: Share of an item's words that a document must hold in place.
 COVERAGE = 0.6
 UNITS = ("km|cm|mm|m|miles?|kg|g|mg|lbs?|l|ml|hours?|minutes?|seconds?|days?|weeks?|years?|percent|dollars?|euros?|"
@@ -41,11 +43,11 @@ def _words(text: Column) -> Column:
     return F.split(text, r"\s+")
 
 
-def _windows(words: str, step: int) -> Column:
-    """(place, hash) of the windows of a column of words, every ``step``-th one."""
-    last = F.size(words) - WINDOW
-    places = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step)))
-    return F.transform(places, lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice(words, i + 1, WINDOW)).alias("hash")))
+def _windows(words: str, size: int | Column = WINDOW) -> Column:
+    """(place, hash) of all runs of ``size`` words in a column of words."""
+    last = F.size(words) - size
+    places = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+    return F.transform(places, lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice(words, i + 1, size)).alias("hash")))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -54,24 +56,36 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
 
     ``coverage`` is the share of the item's words that the document holds in
     place; ``changed_slots`` counts slots with another value than in the item.
-    Items with fewer than WINDOW words are not searched for.  Null and empty
-    texts hold nothing.  Rows that repeat a document or an item count once.
+    Items with fewer than WINDOW words are found only word for word, but for
+    upper and lower case.  Null and empty texts hold nothing.  Rows that repeat a document or an item count once.
     """
     item, pair = ["item_id", "item_key"], ["doc_id", "doc_key", "item_id", "item_key"]
     items = (benchmark.select(F.col(item_col).alias("item_id"), _plain(F.col(item_text_col)).alias("plain"))
-             .where(F.col("plain").isNotNull()).dropDuplicates(["item_id", "plain"])
+             .where("plain <> ''").dropDuplicates(["item_id", "plain"])
              .select("item_id", F.xxhash64("plain").alias("item_key"), "plain", _words(_template(F.col("plain"))).alias("item_words")))
-    asked = items.select(*item, "item_words", F.explode(_windows("item_words", 1)).alias("w"))
+    asked = items.select(*item, "item_words", F.explode(_windows("item_words")).alias("w"))
     slots = F.size(F.filter(F.slice("item_words", F.col("w.place") + 1, WINDOW), lambda x: x.startswith("<")))
-    asked = asked.where(2 * slots <= WINDOW).select(*item, F.size("item_words").alias("n_words"),
-                                                    F.col("w.place").alias("item_place"), F.col("w.hash").alias("hash"))
+    by_template = asked.where(2 * slots <= WINDOW).select(*item, F.size("item_words").alias("n_words"), "w")
+    exact = (items.join(by_template.select(*item).distinct(), item, "left_anti")
+             .select(*item, F.size("item_words").alias("n_words"), _words(F.lower("plain")).alias("exact_words"))
+             .withColumn("size", F.least("n_words", F.lit(WINDOW))))
+    sizes = sorted(r.size for r in exact.select("size").distinct().collect())  # WINDOW different ones at most
+    by_words = exact.select(*item, "n_words", F.explode(_windows("exact_words", F.col("size"))).alias("w"))
+    asked = sent_if_small(by_template.unionByName(by_words)
+                          .select(*item, "n_words", F.col("w.place").alias("item_place"), F.col("w.hash").alias("hash")))
 
     texts = (documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
              .withColumn("doc_key", F.xxhash64("text")))
-    looked = (texts.select("doc_id", "doc_key", _words(_template(_plain(F.col("text")))).alias("words"))
-              .select("doc_id", "doc_key", F.explode(_windows("words", STRIDE)).alias("w"))
+    plain = texts.select("doc_id", "doc_key", _plain(F.col("text")).alias("plain"))
+    looked = plain.select("doc_id", "doc_key", _words(_template(F.col("plain"))).alias("words"),
+                          *([_words(F.lower("plain")).alias("exact_words")] if sizes else []))
+    windows = F.concat(_windows("words"), *(_windows("exact_words", size) for size in sizes))
+    looked = (looked.select("doc_id", "doc_key", F.explode(windows).alias("w"))
               .select("doc_id", "doc_key", F.col("w.place").alias("place"), F.col("w.hash").alias("hash")))
-    hits = looked.join(asked, "hash").select(*pair, "n_words", (F.col("place") - F.col("item_place")).alias("shift"), "item_place")
+    # A short item stands there as a whole wherever it is met, so its first place will do.
+    shift = F.col("place") - F.col("item_place")
+    hits = (looked.join(asked, "hash").groupBy(*pair, "n_words", "item_place", F.when(F.col("n_words") >= WINDOW, shift).alias("many"))
+            .agg(F.min(shift).alias("shift")).drop("many"))
 
     # Shifts less than an item apart belong to one passage, with words added or left out.
     along = Window.partitionBy(*pair).orderBy("shift")
@@ -100,7 +114,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
                        F.explode(F.array(F.transform("item_words", lambda _, i: i + nearest(i)))).alias("places"))
                .select(*pair, "number", "n_words", F.explode(F.transform("item_words", lambda word, i: F.struct(
                    i.alias("place"), word.alias("word"), F.get("item_values", i).alias("value"),
-                   (F.get("words", F.get("places", i)) == word).alias("same"),
+                   ((F.get("words", F.get("places", i)) == word)
+                    | (F.lower(F.get("values", F.get("places", i))) == F.lower(F.get("item_values", i)))).alias("same"),
                    F.get("values", F.get("places", i)).alias("doc_value")))).alias("at"))
                .where("at.same").select(*pair, "number", "n_words", "at.*"))
     slot = F.col("word").startswith("<") & (F.col("word") != "<unit>")

@@ -62,6 +62,16 @@ def test_each_copy_of_an_item_is_judged_by_itself(spark, documents):
     assert found == {(1, 7): 0, (2, 8): 0}
 
 
+def test_short_items_and_items_of_numbers_are_found_anywhere(spark, documents):
+    items = {1: "which of these rivers is the longest one", 2: "Name the largest moon", 3: "Paris",
+             4: "12 7 Rome 9 31 Oslo 5 88 64 3", 5: "", 6: None}
+    rows = [(10 * i + k, "so " * k + items[i] + " or not") for i in (1, 2, 3, 4) for k in range(5)]
+    rows += [(90, "12 7 Rome 9 32 Oslo 5 87 64 3"), (91, "name the moon"), *ODD]
+    found = template_leaks.find_leaks(documents(rows), spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.coverage, r.changed_slots) for r in found.collect()) == [
+        (10 * i + k, i, 1.0, 0) for i in (1, 2, 3, 4) for k in range(5)]
+
+
 def test_url_parts_and_rules(spark):
     rows = [(1, "HTTP://WWW.A.Example.com/de/x?q#f"), (2, "https://example.net/en/1"), (3, "ftp://b.net"), (4, None),
             (5, "no address"), (6, "x://notexample.com/de/"), (7, "x://h?u=a://b/c")]
