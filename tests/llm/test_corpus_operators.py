@@ -39,6 +39,15 @@ def test_licence_phrases_and_notices(documents):
     assert license_scan.license_labels(documents(rows)).count() == len(rows)
 
 
+def test_notices_differ_in_the_words_that_tell_licences_apart(documents):
+    by = "This work is licensed under a Creative Commons Attribution{} 4.0 International License"
+    rows = [(1, "Licensed under CC BY 4.0"), (2, "Licensed under CC BY-NC 4.0"), (3, by.format("")),
+            (4, by.format("-NonCommercial")), (5, "Released under the MIT license, commercial use allowed"),
+            (6, "Licensed under CC BY-NC 3.0"), *ODD]
+    found = {r.doc_id: r.labels for r in license_scan.license_labels(documents(rows)).collect()}
+    assert [found[i] for i in range(1, 7)] == ["cc-by", "cc-by,cc-by-nc", "cc-by", "", "mit", "cc-by"]
+
+
 def test_leaks_with_other_figures(spark, documents):
     item = "A train leaves the old station at 9 and travels 120 km before it meets another train which left at 9 too"
     benchmark = spark.createDataFrame([(7, item), (8, None), (8, "too short")], "item_id long, text string")
