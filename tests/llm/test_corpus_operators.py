@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mentionlens.llm import compressed_language, cross_entropy, kd_search, license_scan, template_leaks, toxicity, url_filter
+from mentionlens.llm.samples import labelled_sample
 
 ODD = [(900, None), (901, ""), (902, " \n "), (903, "... 123 !!"), (904, "same text"), (904, "same text")]
 
@@ -118,6 +119,14 @@ def test_misspelled_terms():
     assert terms.features(None) == (0, 0, 0)
 
 
+def test_sample_ranks_a_common_label_in_parts(spark):
+    rows = spark.range(3000).select("id", (F.col("id") % 10 == 0).cast("int").alias("label"))
+    sample = labelled_sample(rows, "label", 50, "id")
+    by_hash = [r.id for r in rows.where("label = 0").orderBy(F.xxhash64("id")).limit(50).collect()]
+    assert sorted(r.id for r in sample.where("label = 0").collect()) == sorted(by_hash) and sample.count() == 100
+    assert "hashpartitioning(label#" in (plan := sample._jdf.queryExecution().toString()) and ", bucket#" in plan
+
+
 def test_toxicity_is_learned_from_labels(spark, documents):
     # made-up texts: every other one holds an insult
     rows = [(i, f"text number{i} about w{i % 7} {'you zorgling' if i % 2 else 'my friend'} t{i}") for i in range(60)]
