@@ -160,11 +160,11 @@ def _weights(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def learn_lexicon(sample: DataFrame) -> list[str]:
     """Terms that together explain the toxic texts of a bounded sample (text, toxic).
 
-    Texts that begin alike count as copies of one.  Terms are taken by how many
+    Copies of a text count once.  Terms are taken by how many
     toxic texts they add that fewer than EXPLAINED terms explain so far, so that
     a word which merely stands beside known terms adds nothing.
     """
-    words = sample.select("toxic", F.xxhash64(F.left("text", F.lit(40))).alias("text_id"), F.explode(F.array_distinct(
+    words = sample.select("toxic", F.xxhash64("text").alias("text_id"), F.explode(F.array_distinct(
         F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}_][\p{L}\p{N}_@$*]*)")))).alias("word"))
     rows = (words.where(F.length("word") > 2).groupBy("word")
             .agg(F.collect_set(F.when(F.col("toxic") == 1, F.col("text_id"))).alias("texts"),

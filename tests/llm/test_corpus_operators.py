@@ -127,6 +127,13 @@ def test_sample_ranks_a_common_label_in_parts(spark):
     assert "hashpartitioning(label#" in (plan := sample._jdf.queryExecution().toString()) and ", bucket#" in plan
 
 
+def test_terms_are_learned_from_texts_with_a_common_header(spark):
+    # made-up texts: every other one holds an insult
+    rows = [(f"Posted on the board of the old town library: {'you zorgling' if i % 2 else 'my friend'} t{i}", i % 2)
+            for i in range(20)]
+    assert "zorgling" in toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+
+
 def test_toxicity_is_learned_from_labels(spark, documents):
     # made-up texts: every other one holds an insult
     rows = [(i, f"text number{i} about w{i % 7} {'you zorgling' if i % 2 else 'my friend'} t{i}") for i in range(60)]
