@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionlens.llm import (compressed_language, cross_entropy, jaccard_join, kd_search, license_scan, piece_encoding,
-                             template_leaks, token_files, toxicity)
+from mentionlens.llm import (collocations, compressed_language, cross_entropy, filter_audit, jaccard_join, kd_search,
+                             license_scan, piece_encoding, template_leaks, token_files, toxicity, warc_archive)
 from mentionlens.llm.components import sent_if_small
 from mentionlens.llm.samples import in_training
 from mentionlens.session import fresh_folder
@@ -78,3 +78,23 @@ def token_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences that every document names or quotes."""
     return license_scan.license_labels(read_table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 firmest phrases of every language."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def filter_audit_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from every source, in every order they could run in."""
+    return filter_audit.audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def page_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all pages as web archives, read them back and give each record's payload and kind."""
+    index = warc_archive.write_archives(read_table(spark, tables_dir, "pages"), out_dir or fresh_folder(spark, "web-archive"))
+    records = warc_archive.read_archives(index, payloads=False)
+    damaged = F.raise_error(F.concat(F.lit("damaged record: "), "problem"))
+    return records.where(F.when(F.isnotnull("problem"), damaged).otherwise(True)).select(
+        warc_archive.page_number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc_archive.page_number("refers_to").alias("refers_to"))

@@ -103,12 +103,12 @@ def word_spans(data: np.ndarray, at: np.ndarray, ends_word: np.ndarray):
     return start, np.flatnonzero(ends) + 1, np.searchsorted(start, at)
 
 
-def hashed_words(texts: pa.Array, ends_word: np.ndarray = WHITE_SPACE) -> Words:
-    """Words in their order, with A-Z in lower case."""
+def hashed_words(texts: pa.Array, ends_word: np.ndarray = WHITE_SPACE, lower: bool = True) -> Words:
+    """Words in their order, with A-Z in lower case unless ``lower`` is false."""
     data, at = text_buffer(texts)
     start, end, first = word_spans(data, at, ends_word)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_CODES[_LOWER[data]] * _power("up", len(data)), out=sums[1:])
+    np.cumsum(_CODES[_LOWER[data] if lower else data] * _power("up", len(data)), out=sums[1:])
     return Words(mix((sums[end] - sums[start]) * _power("down", len(data) + 1)[start]), first)
 
 
