@@ -25,7 +25,7 @@ LONGEST = 4
 #: Bytes of text whose phrases make up one hash partition; it then holds some 16 million hashes at most.
 PARTITION_BYTES = 8_000_000
 #: Phrase hashes that a task adds up before it hands them on.
-HELD_HASHES = 4_000_000
+HELD_HASHES = 3_000_000
 #: Bits of the table of survivors that every task gets: 16 MB at any input size.
 #: A fuller table lets more phrases into the exact count, and never fewer.
 TABLE_BITS = 27
@@ -106,20 +106,23 @@ def _survivors(texts: DataFrame, at_least: int, n_partitions: int) -> np.ndarray
             yield flush()
 
     def frequent(group: pa.Table) -> pa.Table:
-        summaries = []
-        for found, small, large in zip(*(group[c].to_pylist() for c in ("phrases", "counts", "large")), strict=True):
-            counts = np.frombuffer(small, dtype=np.uint8).astype(np.int64)
-            counts[counts == 255] = np.frombuffer(large, dtype=np.int64)
-            summaries.append((np.frombuffer(found, dtype=np.uint32), counts))
-        occurrences = sum(int(counts.sum()) for _, counts in summaries)
-        values, counts, taken = merged(iter(summaries), occurrences // at_least + 1)
+        rows = [group[c].to_pylist() for c in ("phrases", "counts", "large")]
+
+        def summaries() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for found, small, large in zip(*rows, strict=True):
+                counts = np.frombuffer(small, dtype=np.uint8).astype(np.int64)
+                counts[counts == 255] = np.frombuffer(large, dtype=np.int64)
+                yield np.frombuffer(found, dtype=np.uint32), counts
+
+        occurrences = sum(int(counts.sum()) for _, counts in summaries())
+        values, counts, taken = merged(summaries(), occurrences // at_least + 1)
         cells = np.unique(values[counts + taken >= at_least] >> np.uint32(32 - TABLE_BITS))
         return pa.table({"cells": pa.array([cells.tobytes()], pa.binary())})
 
     found = (texts.mapInArrow(summarised, "partition int, phrases binary, counts binary, large binary")
              .groupBy("partition").applyInArrow(frequent, "cells binary"))
     table = np.zeros(1 << TABLE_BITS, dtype=bool)
-    for row in found.toLocalIterator():
+    for row in stored(found, "survivors").toLocalIterator():
         table[np.frombuffer(bytes(row.cells), dtype=np.uint32)] = True
     return np.packbits(table)
 

@@ -61,8 +61,9 @@ def revisited(payloads: DataFrame) -> DataFrame:
 
 def train_dictionary(pages: DataFrame) -> bytes:
     """A dictionary for the payloads; empty if there are too few to learn from."""
-    sample = (pages.where("length(html) > 0").orderBy(F.xxhash64("page_id", "html")).limit(SAMPLE_PAYLOADS)
-              .select(F.substring("html", 1, SAMPLE_CHARACTERS)).collect())
+    share = min(1.0, 1.2 * SAMPLE_PAYLOADS / max(pages.count(), 1))
+    sample = (pages.sample(share, seed=1).where("length(html) > 0").select(F.substring("html", 1, SAMPLE_CHARACTERS))
+              .limit(SAMPLE_PAYLOADS).collect())
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [r[0].encode() for r in sample], k=200, d=8).as_bytes()
     except zstandard.ZstdError:
