@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mentionlens.operators import measures, networks, selection, statistics, timeline
+from mentionlens.operators import discussion, groups, measures, networks, selection, statistics, timeline
 from mentionlens.plans import defaults as D
 from mentionlens.session import use_utc
 from mentionlens.sources.lexicons import stopword_frame, watchlist
@@ -355,3 +355,32 @@ def entity_list_timelines(spark, tables_dir, list_name=D.WATCHLIST, start=D.SPAN
     return timeline.entity_list_timelines(_timeline_posts(spark, tables_dir, start, end),
                                           watchlist_ids(spark, tables_dir, list_name),
                                           start, end, days, delta)
+
+
+# --- discussions and groups -------------------------------------------------
+
+def entity_groups(spark, tables_dir, min_posts=2, min_share=0.1) -> DataFrame:
+    """The groups of entities that are mostly discussed together."""
+    return groups.entity_groups(_posts(spark, tables_dir), stopwords(spark, tables_dir), min_posts, min_share)
+
+
+def entity_audience_overlap(spark, tables_dir) -> DataFrame:
+    """Which listed entities the same people discuss."""
+    return discussion.audience_overlap(_posts(spark, tables_dir), read_table(spark, tables_dir, "watchlist_entries"))
+
+
+def topic_monthly_profiles(spark, tables_dir, delta=D.DELTA) -> DataFrame:
+    """The six measures of every analysts' list as one topic, month by month."""
+    return discussion.topic_monthly_profiles(_posts(spark, tables_dir),
+                                             read_table(spark, tables_dir, "watchlist_entries"), delta)
+
+
+def explain_popularity_peaks(spark, tables_dir, k=D.K) -> DataFrame:
+    """Each listed entity's most popular month and the ids that set it apart."""
+    return discussion.explain_popularity_peaks(_posts(spark, tables_dir), read_table(spark, tables_dir, "watchlist_entries"),
+                                               stopwords(spark, tables_dir), k)
+
+
+def surface_form_links(spark, tables_dir) -> DataFrame:
+    """The entities that every name was linked to."""
+    return discussion.surface_form_links(_posts(spark, tables_dir))
