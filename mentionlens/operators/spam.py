@@ -50,6 +50,15 @@ def rebalance_training_set(labeled: DataFrame, ham_fraction: float = 0.23,
     return labeled.where((F.col("label") != F.lit(HAM)) | (u < F.lit(float(ham_fraction))))
 
 
+def sample_ham_by_id(labeled: DataFrame, ham_fraction: float = 0.23) -> DataFrame:
+    """All spam rows and those ham rows whose id has a small enough MD5.
+
+    The choice depends on the id alone, so other programs can repeat it.
+    """
+    place = F.conv(F.substring(F.md5(F.col("id").cast("binary")), 1, 8), 16, 10).cast("double") / F.lit(2.0 ** 32)
+    return labeled.where((F.col("label") != F.lit(HAM)) | (place < F.lit(float(ham_fraction))))
+
+
 def train_spam_model(features: DataFrame, smoothing: float = 1.0) -> NaiveBayesModel:
     """Fit multinomial naive Bayes on ``label`` (1.0 ham, 0.0 spam) and ``features``."""
     nb = NaiveBayes(smoothing=smoothing, modelType="multinomial",

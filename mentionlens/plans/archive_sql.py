@@ -110,6 +110,17 @@ SELECT day, line_id, f[1] AS post_id, f[2] AS user_handle, ts AS posted_at, ents
        CAST(string_split(sent, ' ')[2] AS INTEGER) AS neg, f[8] AS text
 FROM v"""
 
+_ARRIVED = _CLASSIFIED.replace("SELECT line_id, crawl_batch,", "SELECT line_id, ingested_at, crawl_batch,")
+
+CURRENT_POST_VERSIONS_SQL = _ARRIVED + """
+SELECT f[1] AS post_id, arg_max(line_id, (ingested_at, line_id)) AS line_id, arg_max(month, (ingested_at, line_id)) AS month,
+       count(*) AS n_lines, count(DISTINCT line) AS n_versions, min(ingested_at) AS first_seen, max(ingested_at) AS last_seen
+FROM v GROUP BY f[1]"""
+
+ERASE_AUTHOR_SQL = _CLASSIFIED + """
+SELECT month, count(*) FILTER (WHERE f[2] = 'relaybot_0042') AS n_removed, count(*) FILTER (WHERE f[2] <> 'relaybot_0042') AS n_left
+FROM v WHERE month BETWEEN '2013-01' AND '2017-01' GROUP BY month HAVING n_removed > 0"""
+
 REFERENCE_SQL = {
     "parse_post_lines_job": PARSE_POST_LINES_SQL,
     "quarantine_malformed_lines": QUARANTINE_MALFORMED_LINES_SQL,
