@@ -12,7 +12,7 @@ by one and no list has to fit in a task's memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionlens.functions.mentions import (attitude, distinct_ids, matches,
@@ -54,25 +54,36 @@ def _ce_groups(ce: DataFrame, keys: list[str]) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum(attitude()).alias("sum_a"))
 
 
+#: Lengths of the beginnings by which ids are looked up in texts; an id goes by the longest that it has.
+KEY_LENGTHS = (16, 8, 4, 2, 1, 0)
+
+
 def substring_matches(rows: DataFrame, ids: DataFrame, id_col: str = "other_id") -> DataFrame:
     """``rows`` with each id of ``ids`` that their ``entities_raw`` contains.
 
     The longest piece of an id without ``:`` or ``;`` lies inside one part of
-    the text between such signs.  Pieces are joined to the substrings of the
-    distinct parts, and the whole id is looked for only in texts with its
-    piece.  An empty id is in every text.
+    the text between such signs.  The beginnings of pieces are joined to equally
+    long stretches of the distinct parts, which come in a few lengths, so the
+    work grows with the length of a part and not with its square.  What meets is
+    then compared in full.  An empty id is in every text.
     """
     pieces = F.split(id_col, "[:;]")
     longest = F.array_max(F.transform(pieces, lambda x: F.struct(F.length(x).alias("n"), x.alias("piece"))))
-    wanted = ids.select(id_col).distinct().withColumn("piece", longest["piece"])
+    n = longest["n"]
+    size = F.coalesce(*(F.when(n >= k, k) for k in KEY_LENGTHS))
+    wanted = ids.select(id_col).distinct().select(id_col, longest["piece"].alias("piece"),
+                                                  F.substring(longest["piece"], F.lit(1), size).alias("key"))
     texts = rows.select("entities_raw").distinct()
     parts = texts.select("entities_raw", F.explode(F.array_distinct(F.split("entities_raw", "[:;]"))).alias("part"))
-    n = F.length("part")
-    inside = F.flatten(F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.transform(
-        F.sequence(F.lit(1), F.greatest(n - i + 1, F.lit(1))), lambda size: F.substring("part", i, size))))
-    found = (parts.select("part").distinct()
-             .select("part", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), inside))).alias("piece"))
-             .join(wanted.select("piece").distinct(), "piece"))
+
+    def stretches(k: int) -> Column:
+        begins = F.sequence(F.lit(1), F.greatest(F.size("signs") - k + 1, F.lit(1)))
+        return F.transform(begins, lambda i: F.array_join(F.slice("signs", i, F.lit(k)), ""))
+
+    keys = F.flatten(F.array(F.array(F.lit("")), *(stretches(k) for k in KEY_LENGTHS if k)))
+    found = (parts.select("part").distinct().withColumn("signs", F.split("part", ""))
+             .select("part", F.explode(F.array_distinct(keys)).alias("key"))
+             .join(wanted.select("key", "piece").distinct(), "key").where(F.contains("part", "piece")))
     hits = (parts.join(found, "part").select("entities_raw", "piece").distinct().join(wanted, "piece")
             .where(raw_contains(F.col(id_col))).select("entities_raw", id_col))
     return rows.join(hits, "entities_raw")
@@ -175,6 +186,14 @@ def indirect_connectedness(posts, e1, e2, match="substring") -> DataFrame:
     return connectedness(posts, e1, e2, match).select("n_ids_e1", "n_shared", "indirect")
 
 
+def ordered_pairs(ids: DataFrame) -> DataFrame:
+    """(e1, e2) for every two different ids of a list, formed in as many tasks as there are blocks of ids."""
+    blocks = int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = ids.select(F.col("entity_id").alias("e1"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    second = ids.select(F.col("entity_id").alias("e2"), F.pmod(F.hash("entity_id"), F.lit(blocks)).alias("block"))
+    return first.join(second, "block").where("e1 <> e2").select("e1", "e2")
+
+
 def connectedness_matrix(posts: DataFrame, entities: DataFrame, match: str = "substring") -> DataFrame:
     """Direct, indirect and total connectedness for every ordered pair of listed ids.
 
@@ -201,10 +220,7 @@ def connectedness_matrix(posts: DataFrame, entities: DataFrame, match: str = "su
                .agg(F.count(F.lit(1)).alias("n_shared")))
     e2_mentions = member.select(F.col("e").alias("e1"), F.col("id").alias("e2"),
                                 F.col("m").alias("n_e2"))
-    ids = lst.agg(F.array_sort(F.collect_set("entity_id")).alias("ids"))
-    grid = (ids.select(F.explode("ids").alias("e1"), "ids")
-               .select("e1", F.explode("ids").alias("e2"))
-               .where(F.col("e1") != F.col("e2")))
+    grid = ordered_pairs(lst)
     out = (grid.join(e2_mentions, ["e1", "e2"], "left")
                .join(shared, ["e1", "e2"], "left")
                .join(per_e.withColumnRenamed("e", "e1"), "e1", "left")

@@ -186,3 +186,13 @@ def test_posts_are_not_compared_one_by_one(spark, data_dir):
     pairs = networks.pair_attitude(posts, "Marlo_Vintrell", ["the"])
     for plan in (series, pairs):
         assert "NestedLoop" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_substring_matches_in_long_parts(spark):
+    """A long part is searched in stretches of a few lengths; every id inside it is found."""
+    text = "ab" * 5000 + "Needle_of_more_than_16" + "cd" * 100
+    ids = ["Needle_of_more_than_16", "Needle_of_more_than_17", "dle_", "babN", "", "zz", "c"]
+    rows = spark.createDataFrame([(f"x:{text}:1;",), ("x:ab:1",)], "entities_raw string")
+    found = networks.substring_matches(rows, spark.createDataFrame([(i,) for i in ids], "other_id string"))
+    hits = {(len(r.entities_raw) > 20, r.other_id) for r in found.collect()}
+    assert hits == {(True, i) for i in ids if i in text} | {(False, "")}
