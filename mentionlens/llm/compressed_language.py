@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mentionlens.llm.samples import labelled_sample
+from mentionlens.llm.worker_memory import release
 
 #: Texts of each language, and characters of all of them, that a dictionary is made of.
 SAMPLE_TEXTS = 400
 DICTIONARY_BYTES = 200_000
+LONG_TEXT = 10_000
 LEVEL = 3
 LETTERS = re.compile(r"[^\W\d_]+")
 #: The smallest share of the second best size that the best must save.
@@ -31,13 +33,16 @@ def language_dictionaries(labelled: DataFrame, id_col: str = "doc_id", text_col:
                           lang_col: str = "lang") -> dict[str, bytes]:
     """Raw text of each language, from at most SAMPLE_TEXTS texts of each.
 
-    Texts of 200 to 10,000 characters are used, whole.  Null languages and
-    languages without such texts are left out.
+    Texts of 200 to 10,000 characters are used, whole.  A language without any is
+    learned from its other texts, long ones from their beginning.  Null languages
+    are left out.
     """
-    usable = labelled.where(F.length(text_col).between(200, 10_000)).select(id_col, text_col, lang_col)
     texts: dict[str, list[str]] = {}
-    for row in labelled_sample(usable, lang_col, SAMPLE_TEXTS, id_col).orderBy(F.xxhash64(id_col)).collect():
-        texts.setdefault(row[lang_col], []).append(spelled(row[text_col]))
+    usable = F.length(text_col).between(200, LONG_TEXT)
+    for rows in (lambda: labelled.where(usable), lambda: labelled.where(~F.col(lang_col).isin(list(texts)) & ~usable)):
+        chosen = rows().select(id_col, F.substring(text_col, 1, LONG_TEXT).alias(text_col), lang_col)
+        for row in labelled_sample(chosen, lang_col, SAMPLE_TEXTS, id_col).orderBy(F.xxhash64(id_col)).collect():
+            texts.setdefault(row[lang_col], []).append(spelled(row[text_col]))
     return {lang: "\n".join(dict.fromkeys(found)).encode()[:DICTIONARY_BYTES] for lang, found in sorted(texts.items())}
 
 
@@ -90,13 +95,16 @@ def identify_languages(documents: DataFrame, dictionaries: dict[str, bytes], id_
     """(doc_id, lang_pred, score, rejected) for every row, from its whole text alone.
 
     ``und`` stands for null texts and texts without a letter, which are
-    rejected with score 0.  Repeated rows stay; other columns are not read.
+    rejected with score 0.  Where no language is known, every text is ``und``
+    and none is rejected.  Repeated rows stay; other columns are not read.
     """
     if not dictionaries:
-        raise ValueError("no language has labelled text to learn from")
+        return documents.select(F.col(id_col).alias("doc_id"), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"),
+                                F.lit(False).alias("rejected"))
     shared = documents.sparkSession.sparkContext.broadcast(dictionaries)
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         model = LanguageSizes(shared.value)
         for batch in batches:
             found = [model.predict(text.as_py()) for text in batch["text"]]

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from mentionlens.llm.components import connected_components, sent_if_small, stored
 from mentionlens.llm.words import Words, distinct, hashed_words, mix, ngrams, pack_by_bucket, slices
+from mentionlens.llm.worker_memory import release
 
 #: A shingle in so many texts or more is frequent.
 FREQUENT_TEXTS = 16
@@ -35,6 +36,8 @@ TABLE_BITS = 27
 MARKED_SHINGLES = 4_000_000
 #: Sets of a bucket that all its others are compared with before the second look.
 PIVOTS = 3
+#: How far apart the texts of an entry stand that are compared in each round of the second look.
+ROUNDS = ((1, 3), (4, 40), (41, None))
 SKETCH = ["sketch_0", "sketch_1", "sketch_2", "sketch_3"]
 
 
@@ -62,6 +65,7 @@ def _frequent_table(texts: DataFrame, shingle_words: int, n_buckets: int) -> np.
     """A bit for every shingle hash prefix that many texts hold, counted over all texts."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         held: list[np.ndarray] = []
 
         def flush() -> Iterator[pa.RecordBatch]:
@@ -105,7 +109,7 @@ def _frequent_table(texts: DataFrame, shingle_words: int, n_buckets: int) -> np.
              .mapInArrow(counted, "bucket int, shingles binary, counts binary")
              .groupBy("bucket").applyInArrow(frequent, "cells binary"))
     table = np.zeros(1 << TABLE_BITS, dtype=bool)
-    for row in found.toLocalIterator():
+    for row in stored(found, "frequent-shingles").toLocalIterator():
         table[np.frombuffer(bytes(row.cells), dtype=np.uint32)] = True
     return np.packbits(table)
 
@@ -290,22 +294,26 @@ def _pivot_pairs(percent: int):
     return pairs
 
 
-def _apart(percent: int):
-    """Pairs that share an index entry and may be similar, but belong to different components so far."""
+def _apart(percent: int, nearest: int, farthest: int | None):
+    """Pairs that share an index entry and may be similar, but belong to different components so far.
+
+    An entry's texts stand in an order that all entries share.  Only pairs so
+    many places apart are looked at, from the nearest to the farthest.
+    """
     def pairs(group: pa.Table) -> pa.Table:
-        labels = _numbers(group, "component")
-        values, docs, order = _unpacked(group, labels)
-        labels, close = labels[order], _Close(group, order, percent)
-        begins = np.flatnonzero(np.concatenate([[True], (values[1:] != values[:-1]) | (labels[1:] != labels[:-1])]))
-        ends = np.append(begins[1:], len(values))
-        last = np.searchsorted(values, values[begins], side="right")  # end of the entry's texts
-        a, b = [], []
-        for begin, end, stop in zip(begins.tolist(), ends.tolist(), last.tolist(), strict=True):
-            for one in range(begin, end if end < stop else begin):
-                others = np.arange(end, stop)
-                others = others[close(np.full(len(others), one), others)]
-                a.append(np.full(len(others), docs[one]))
-                b.append(docs[others])
+        values, docs, order = _unpacked(group, mix(_numbers(group, "docs").view(np.uint64)))
+        labels, close = _numbers(group, "component")[order], _Close(group, order, percent)
+        a, b, at, lag = [], [], np.arange(len(values)), nearest
+        while farthest is None or lag <= farthest:
+            at = at[:np.searchsorted(at, len(values) - lag)]
+            at = at[values[at] == values[at + lag]]
+            if not len(at):
+                break
+            one = at[labels[at] != labels[at + lag]]
+            one = one[close(one, one + lag)]
+            a.append(docs[one])
+            b.append(docs[one + lag])
+            lag += 1
         return _pair_table(a, b)
     return pairs
 
@@ -325,11 +333,14 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     Words are runs of anything but ASCII white space, with A-Z in lower case.
     ``component_id`` is the smallest id that links lead to, the row's own
     included.  Null and blank texts have no shingles and no links.  Ids are
-    integers; rows that repeat an id count as copies of one document.  Other
-    columns are not read, whatever their names.
+    integers; rows that repeat an id count as copies of one document, and rows
+    without one belong to no group.  Other columns are not read, whatever their
+    names.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    unnamed = texts.where("doc_id is null").select("doc_id", *(F.lit(None).cast("long").alias(c) for c in ("n_shingles", "component_id")))
+    texts = texts.where("doc_id is not null")
     n_buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = spark.sparkContext.broadcast(_frequent_table(texts, shingle_words, n_buckets))
     signed = stored(_signed(texts, shingle_words, percent, table), "shingle-index")
@@ -363,18 +374,21 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     links = stored(_similar(candidates, sets, percent), "similar")
     groups = connected_components(links)
 
-    # The rest of them: pairs that meet in the index but are not connected so far.
-    labelled = common.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "pairs", "doc_id", F.coalesce("component", "doc_id").alias("component"), "n_shingles", *SKETCH)
-    apart = (_packed(labelled, n_buckets).groupBy("bucket").applyInArrow(_apart(percent), "a long, b long, shared long")
-             .select("a", "b").distinct().join(candidates, ["a", "b"], "left_anti"))
-    late = _similar(apart, sets, percent)
-    groups = connected_components(links.unionByName(late))
+    # The rest of them: pairs that meet in the index but are not connected so far.  Near neighbours
+    # come first, since what they connect need not be compared again.
+    for nearest, farthest in ROUNDS:
+        labelled = common.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+            "pairs", "doc_id", F.coalesce("component", "doc_id").alias("component"), "n_shingles", *SKETCH)
+        apart = (_packed(labelled, n_buckets).groupBy("bucket")
+                 .applyInArrow(_apart(percent, nearest, farthest), "a long, b long, shared long").select("a", "b").distinct())
+        late = stored(_similar(apart, sets, percent), "similar")
+        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = connected_components(known.unionByName(late))
 
     members = copies.join(groups, copies.first_id == groups.node, "left").select(
         "key", F.coalesce("component", "first_id").alias("component_id"))
     return (signed.select("doc_id", "n_shingles", "key").join(members, "key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).unionByName(unnamed))
 
 
 def _sets(shingle_words: int):

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mentionlens.llm.words import slices
+from mentionlens.llm.worker_memory import kept
 
 BLANK = "▁"
 #: A word with all blanks before it; only runs of blanks have pieces with a blank further on.
@@ -204,15 +205,9 @@ One pass of the automaton finds the pieces of all words, with a
         return ids.count(","), ids[1:], decoded[1:]
 
 
-_codecs: dict[bytes, PieceCodec] = {}
-
-
 def _codec(model: bytes) -> PieceCodec:
     """One codec per worker process, kept from task to task."""
-    if model not in _codecs:
-        _codecs.clear()
-        _codecs[model] = PieceCodec(model_proto=model)
-    return _codecs[model]
+    return kept(model, lambda: PieceCodec(model_proto=model))
 
 
 def encode_documents(documents: DataFrame, model_file: str, id_col: str = "doc_id",

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mentionlens.llm.words import slices
+from mentionlens.llm.worker_memory import kept
 
 #: Bytes of a row group, and of a page within a column.
 ROW_GROUP_BYTES, PAGE_BYTES = 16 << 20, 256 << 10
@@ -64,16 +65,10 @@ class WordTokens:
         return ids
 
 
-_encoders: dict[str, WordTokens] = {}
-
-
 def _encoder(model: str) -> WordTokens:
     """One encoder per worker process, which keeps its words from task to task."""
-    if model not in _encoders:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        _encoders.clear()
-        _encoders[model] = WordTokens(Tokenizer.from_str(model))
-    return _encoders[model]
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    return kept(model, lambda: WordTokens(Tokenizer.from_str(model)))
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_id: int | None = None,

@@ -32,7 +32,9 @@ SAMPLE_ROWS = 10_000
 TERM_TEXTS, HARMLESS = 4, 0.05
 EXPLAINED = 3
 #: Words remembered as harmless by one worker.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
+#: Log odds of a toxic label where none is known.
+UNKNOWN = -9.0
 
 
 def edits_allowed(term: str) -> int:
@@ -201,14 +203,15 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> dict:
     """Lexicon and weights from (doc_id, text) and (doc_id, toxic); null texts and labels are left out.
 
     At most SAMPLE_ROWS rows of each label are used; texts are joined to the
-    picked labels only.
+    picked labels only.  Without a toxic one, no text is toxic.
     """
     sample = (documents.select("doc_id", "text").where(F.col("text").isNotNull())
               .join(sent_if_small(labelled_sample(labels, "toxic", SAMPLE_ROWS, "doc_id")), "doc_id").select("text", "toxic"))
     sample = stored(sample, "toxicity-sample")
     terms = learn_lexicon(sample)
     rows = np.array(_features(sample, terms, "toxic").collect(), dtype=float).reshape(-1, 4)
-    return {"terms": terms, "weights": _weights(rows[:, 1:], rows[:, 0]).tolist()}
+    weights = _weights(rows[:, 1:], rows[:, 0]).tolist() if rows[:, 0].any() else [UNKNOWN, 0.0, 0.0, 0.0]
+    return {"terms": terms, "weights": weights}
 
 
 def score_toxicity(documents: DataFrame, model: dict, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
