@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ MARKED_SHINGLES = 4_000_000
 PIVOTS = 3
 #: How far apart the texts of an entry stand that are compared in each round of the second look.
 ROUNDS = ((1, 3), (4, 40), (41, None))
-SKETCH = ["sketch_0", "sketch_1", "sketch_2", "sketch_3"]
+SKETCH = [f"sketch_{i}" for i in range(16)]
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Words:
@@ -148,7 +149,7 @@ def pair_signatures(rare: np.ndarray, frequent: np.ndarray, percent: int) -> np.
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """256 bits: whether an odd number of shingles falls on each.
+    """1024 bits: whether an odd number of shingles falls on each.
 
     Two sets differ in at least as many shingles as their sketches do in bits.
     """
@@ -194,40 +195,50 @@ def _signed(texts: DataFrame, shingle_words: int, percent: int, table) -> DataFr
 def _packed(entries: DataFrame, n_buckets: int) -> DataFrame:
     """Index entries as a few rows of bytes for each bucket of entries.
 
-    The first column holds lists of entries, the second ids, further ones any
-    numbers that go with them.
+    The first column holds lists of entries, the second ids.  Further ones hold
+    numbers that describe a text; a bucket gets them once for each text, in rows
+    without entries.
     """
     names = ["entries", "docs", *entries.columns[2:]]
     schema = pa.schema([("bucket", pa.int32()), *((name, pa.binary()) for name in names)])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
+        texts: list[tuple[np.ndarray, ...]] = []
 
-        def flush() -> pa.RecordBatch:
-            columns = [np.concatenate(x) for x in zip(*held, strict=True)]
-            held.clear()
-            rows = pack_by_bucket((columns[0] % np.uint64(n_buckets)).astype(np.int64), n_buckets, *columns)
-            return pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema=schema)
+        def flush() -> Iterator[pa.RecordBatch]:
+            for rows, columns in ((held, names[:2]), (texts, names[1:])):
+                if rows:
+                    buckets, *values = (np.concatenate(x) for x in zip(*rows, strict=True))
+                    rows.clear()
+                    yield pa.RecordBatch.from_pylist([dict(zip(["bucket", *columns], r, strict=True))
+                                                      for r in pack_by_bucket(buckets, n_buckets, *values)], schema=schema)
 
         for batch in batches:
-            lists = batch.column(0)
-            sizes = np.diff(lists.offsets.to_numpy())
-            held.append((lists.flatten().to_numpy().view(np.uint64),
-                         *(np.repeat(batch.column(k).to_numpy(), sizes) for k in range(1, len(names)))))
+            lists, numbers = batch.column(0), [batch.column(k).to_numpy() for k in range(1, len(names))]
+            values = lists.flatten().to_numpy().view(np.uint64)
+            row = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
+            buckets = (values % np.uint64(n_buckets)).astype(np.int64)
+            held.append((buckets, values, numbers[0][row]))
+            if len(numbers) > 1:
+                once = np.unique(buckets * batch.num_rows + row)
+                texts.append((once // batch.num_rows, *(x[once % batch.num_rows] for x in numbers)))
             if sum(len(x[0]) for x in held) > 2_000_000:
-                yield flush()
-        if held:
-            yield flush()
+                yield from flush()
+        yield from flush()
 
     return entries.mapInArrow(pack, "bucket int, " + ", ".join(f"{name} binary" for name in names))
 
 
-def _unpacked(group: pa.Table, then_by: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Entries and their texts, sorted by entry, then by the given values or by text; and that order."""
-    values = np.concatenate([np.frombuffer(x, dtype=np.uint64) for x in group["entries"].to_pylist()])
-    docs = np.concatenate([np.frombuffer(x, dtype=np.int64) for x in group["docs"].to_pylist()])
-    order = np.lexsort((docs if then_by is None else then_by, values))
-    return values[order], docs[order], order
+def _unpacked(group: pa.Table, scattered: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Entries and their texts, sorted by entry, then by text or in a scattered order that all entries share."""
+    rows = [(np.frombuffer(e, dtype=np.uint64), np.frombuffer(d, dtype=np.int64))
+            for e, d in zip(group["entries"].to_pylist(), group["docs"].to_pylist(), strict=True) if e is not None]
+    if not rows:
+        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+    values, docs = (np.concatenate(x) for x in zip(*rows, strict=True))
+    order = np.lexsort((mix(docs.view(np.uint64)) if scattered else docs, values))
+    return values[order], docs[order]
 
 
 _PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("shared", pa.int64())])
@@ -247,7 +258,7 @@ def _pair_table(a: list[np.ndarray], b: list[np.ndarray]) -> pa.Table:
 
 def _rare_pairs(group: pa.Table) -> pa.Table:
     """All pairs of texts that share a rare shingle, which only a few texts do."""
-    values, docs, _ = _unpacked(group)
+    values, docs = _unpacked(group)
     a, b = [], []
     for lag in range(1, len(values)):
         same = values[lag:] == values[:-lag]
@@ -258,20 +269,26 @@ def _rare_pairs(group: pa.Table) -> pa.Table:
     return _pair_table(a, b)
 
 
-def _numbers(group: pa.Table, column: str) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x, dtype=np.int64) for x in group[column].to_pylist()])
-
-
 class _Close:
     """Tells which of the sets in a bucket may be similar, by their sizes and sketches."""
 
-    def __init__(self, group: pa.Table, order: np.ndarray, percent: int):
-        self.sizes = _numbers(group, "n_shingles")[order]
-        self.sketches = np.stack([_numbers(group, name)[order] for name in SKETCH]).view(np.uint64)
+    def __init__(self, group: pa.Table, docs: np.ndarray, percent: int):
+        self.group = group.filter(pa.compute.is_null(group["entries"]))
+        known = self.numbers("docs")
+        order = np.argsort(known)
+        self.at = order[np.searchsorted(known[order], docs)] if len(docs) else np.zeros(0, dtype=np.int64)
+        self.sizes = self.numbers("n_shingles")
+        self.sketches = [self.numbers(name).view(np.uint64) for name in SKETCH]
         self.percent = percent
 
+    def numbers(self, column: str) -> np.ndarray:
+        return np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x, dtype=np.int64) for x in self.group[column].to_pylist())])
+
     def __call__(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        apart = np.bitwise_count(self.sketches[:, a] ^ self.sketches[:, b]).sum(axis=0, dtype=np.int64)
+        a, b = self.at[a], self.at[b]
+        apart = np.zeros(len(a), dtype=np.int64)
+        for word in self.sketches:
+            apart += np.bitwise_count(word[a] ^ word[b])
         apart = np.maximum(apart, np.abs(self.sizes[a] - self.sizes[b]))
         return (100 + self.percent) * apart <= (100 - self.percent) * (self.sizes[a] + self.sizes[b])
 
@@ -279,8 +296,8 @@ class _Close:
 def _pivot_pairs(percent: int):
     """Each entry's texts with the first few of them, in an order that all entries share."""
     def pairs(group: pa.Table) -> pa.Table:
-        values, docs, order = _unpacked(group, mix(_numbers(group, "docs").view(np.uint64)))
-        close = _Close(group, order, percent)
+        values, docs = _unpacked(group, scattered=True)
+        close = _Close(group, docs, percent)
         begins = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
         sizes = np.diff(np.append(begins, len(values)))
         first, place = np.repeat(begins, sizes), np.arange(len(values)) - np.repeat(begins, sizes)
@@ -301,8 +318,9 @@ def _apart(percent: int, nearest: int, farthest: int | None):
     many places apart are looked at, from the nearest to the farthest.
     """
     def pairs(group: pa.Table) -> pa.Table:
-        values, docs, order = _unpacked(group, mix(_numbers(group, "docs").view(np.uint64)))
-        labels, close = _numbers(group, "component")[order], _Close(group, order, percent)
+        values, docs = _unpacked(group, scattered=True)
+        close = _Close(group, docs, percent)
+        labels = close.numbers("component")[close.at]
         a, b, at, lag = [], [], np.arange(len(values)), nearest
         while farthest is None or lag <= farthest:
             at = at[:np.searchsorted(at, len(values) - lag)]
