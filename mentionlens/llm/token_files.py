@@ -9,7 +9,6 @@ a few documents without the rest of a file.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -21,49 +20,82 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mentionlens.llm.words import slices
+from mentionlens.llm.words import slices, text_buffer
 from mentionlens.llm.worker_memory import kept
 
 #: Bytes of a row group, and of a page within a column.
 ROW_GROUP_BYTES, PAGE_BYTES = 16 << 20, 256 << 10
 #: Words whose ids one worker remembers.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 600_000, 64
-#: A space before a non-space always begins a new word of a byte-level vocabulary.
-CUT = re.compile(r"(?= \S)")
-UNEVEN = re.compile(r" \s")
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 1_000_000, 64
+#: Bytes of text encoded at once; the more, the fewer words are looked up twice.
+ENCODED_BYTES = 4 << 20
+#: A byte-level vocabulary never joins white space to what stands before it, and letters, digits and signs to each
+#: other, but for an apostrophe and the letters after it.  Texts are cut there; between other bytes they are whole.
+OTHER, LETTER, DIGIT, SIGN, APOSTROPHE, WHITE = range(6)
+KIND = np.full(256, OTHER, dtype=np.uint8)
+KIND[0x21:0x7F] = SIGN
+KIND[0x30:0x3A] = DIGIT
+KIND[0x41:0x5B] = KIND[0x61:0x7B] = LETTER
+KIND[0x27] = APOSTROPHE
+KIND[[*range(0x09, 0x0E), 0x20]] = WHITE
+CUT = np.zeros((6, 6), dtype=bool)
+CUT[LETTER:WHITE, WHITE] = True
+CUT[LETTER, [DIGIT, SIGN, APOSTROPHE]] = CUT[DIGIT, [LETTER, SIGN, APOSTROPHE]] = CUT[SIGN, [LETTER, DIGIT]] = True
 
 
 class WordTokens:
-    """Encodes whole texts with a byte-level tokenizer, word by word."""
+    """Encodes whole texts with a byte-level tokenizer, each different word once."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self.known: dict[str, bytes] = {}
-        self.begins: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> Iterator[bytes]:
-        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield array("I", found.ids).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit integers."""
-        if UNEVEN.search(text):
-            first, *words = CUT.split(text)
-            words = [w[1:] for w in words]
-        else:
-            first, *words = text.split(" ")
-        new = set(words).difference(self.known)
+        self.whole = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
+
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        """Where a word may begin; words of the vocabulary that texts spell out, such as end marks, stay whole."""
+        kind = KIND[data]
+        cuts = np.zeros(len(data), dtype=bool)
+        cuts[1:] = CUT.ravel()[kind[:-1] * np.uint8(6) + kind[1:]]
+        text = data.tobytes()
+        for word in self.whole:
+            at = text.find(word)
+            while at >= 0:
+                cuts[at + 1:at + len(word)] = False
+                at = text.find(word, at + 1)
+        return cuts
+
+    def _ids_of(self, words: list[str]) -> list[bytes]:
+        known = self.known.get
+        new = [w for w in words if known(w) is None]
         if len(new) + len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-            new = set(words)
-        new = list(new)
-        self.known.update(zip(new, self._ids([" " + w for w in new]), strict=True))
-        ids = next(self._ids([first])) + b"".join(map(self.known.__getitem__, words))
+            self.known, new = {}, words
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update((w, array("I", f.ids).tobytes()) for w, f in zip(new, found, strict=True))
+        ids = [self.known[w] for w in words]
         for word in new:
             if len(word) > REMEMBERED_LENGTH:
                 del self.known[word]
         return ids
 
+    def encode(self, texts: pa.Array, end: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, ``end`` after each, and where each text's ids begin; null counts as empty."""
+        data, at = text_buffer(texts)
+        begins = self._cuts(data)
+        begins[at[:-1][np.diff(at) > 0]] = True
+        begins = np.flatnonzero(begins)
+        bounds = pa.py_buffer(np.append(begins, len(data)).astype(np.int64))
+        words = pa.LargeStringArray.from_buffers(len(begins), bounds, pa.py_buffer(data)).dictionary_encode()
+        ids = [*self._ids_of(words.dictionary.to_pylist()), end]
+        first = np.searchsorted(begins, at)
+        which = np.insert(words.indices.to_numpy(), first[1:], len(ids) - 1)
+        first += np.arange(len(at))
+        sizes = np.array([len(i) // 4 for i in ids])
+        stored_at = np.cumsum(sizes) - sizes
+        counts = sizes[which]
+        placed = np.concatenate([[0], np.cumsum(counts)])
+        taken = np.arange(placed[-1]) + np.repeat(stored_at[which] - placed[:-1], counts)
+        return np.frombuffer(b"".join(ids), dtype=np.int32)[taken], placed[first]
+
 
 def _encoder(model: str) -> WordTokens:
     """One encoder per worker process, which keeps its words from task to task."""
@@ -86,14 +118,12 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, before, part_id = _encoder(model.value), 0, TaskContext.get().partitionId()
         for batch in batches:
-            for part in slices(batch):
-                rows = [words.encode(text or "") + end for text in part["text"].to_pylist()]
-                at = np.concatenate([[0], np.cumsum([len(r) // 4 for r in rows])])
-                tokens = pa.ListArray.from_arrays(pa.array(at, pa.int32()),
-                                                  pa.array(np.frombuffer(b"".join(rows), dtype=np.int32)))
+            for part in slices(batch, size=ENCODED_BYTES):
+                ids, at = words.encode(part["text"], end)
+                tokens = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(np.diff(at)), pa.array(at[:-1] + before),
-                     pa.array(np.full(len(rows), part_id, dtype=np.int32)), tokens],
+                     pa.array(np.full(part.num_rows, part_id, dtype=np.int32)), tokens],
                     names=["doc_id", "n_tokens", "before", "part", "tokens"])
                 before += int(at[-1])
 

@@ -74,14 +74,14 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0]:at[-1]], at - at[0]
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about SLICE_BYTES of text; a longer text stands alone."""
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``size`` bytes of text; a longer text stands alone."""
     if not batch.num_rows:
         return
     at = text_buffer(batch.column(column))[1]
     begin = 0
     while begin < batch.num_rows:
-        end = int(np.searchsorted(at, at[begin] + SLICE_BYTES, side="right")) - 1
+        end = int(np.searchsorted(at, at[begin] + size, side="right")) - 1
         end = min(max(end, begin + 1), batch.num_rows)
         yield batch.slice(begin, end - begin)
         begin = end
