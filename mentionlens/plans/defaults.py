@@ -16,6 +16,7 @@ K = 10
 TOP_N = 3
 PERIOD_DAYS = 10
 WATCHLIST = "politics"
+SEARCHES = ("election debate", "music festival tonight", "hospital strike")
 
 # Archive span of the indexing jobs.
 INDEX_MONTHS = ("2013-01", "2017-02")
