@@ -86,3 +86,10 @@ def test_themes_part_two_vocabularies(spark):
     best = {m: max((r for r in found if r.month == m), key=lambda r: r.share) for m in ("2015-01", "2015-02")}
     assert set(best["2015-01"].words) == {"ball", "goal", "team"} and set(best["2015-02"].words) == {"vote", "party", "law"}
     assert {r.n_posts for r in found} == {40}
+
+
+def test_words_are_counted_within_their_post(spark):
+    """No grouping by post: that would hold the words of many posts in memory."""
+    rows = spark.createDataFrame([(1, ["b", "a", "b", "c", "b"]), (2, ["x"]), (3, [])], "line_id int, words array<string>")
+    counted = rows.select("line_id", F.explode(keywords.word_counts(F.col("words"))).alias("found"))
+    assert sorted((r.line_id, *r.found) for r in counted.collect()) == [(1, "a", 1), (1, "b", 3), (1, "c", 1), (2, "x", 1)]
