@@ -29,6 +29,8 @@ ROW_GROUP_BYTES, PAGE_BYTES = 16 << 20, 256 << 10
 REMEMBERED_WORDS, REMEMBERED_LENGTH = 1_000_000, 64
 #: Bytes of text encoded at once; the more, the fewer words are looked up twice.
 ENCODED_BYTES = 4 << 20
+#: New words handed to the tokenizer at once: what it returns for a word takes some 1000 bytes.
+NEW_WORDS = 5_000
 #: A byte-level vocabulary never joins white space to what stands before it, and letters, digits and signs to each
 #: other, but for an apostrophe and the letters after it.  Texts are cut there; between other bytes they are whole.
 OTHER, LETTER, DIGIT, SIGN, APOSTROPHE, WHITE = range(6)
@@ -38,6 +40,9 @@ KIND[0x30:0x3A] = DIGIT
 KIND[0x41:0x5B] = KIND[0x61:0x7B] = LETTER
 KIND[0x27] = APOSTROPHE
 KIND[[*range(0x09, 0x0E), 0x20]] = WHITE
+#: First bytes of characters of two bytes that are all letters (Latin, Cyrillic), but for the signs × and ÷.
+LETTER_LEAD = np.zeros(256, dtype=bool)
+LETTER_LEAD[[*range(0xC3, 0xCB), 0xD0, 0xD1]] = True
 CUT = np.zeros((6, 6), dtype=bool)
 CUT[LETTER:WHITE, WHITE] = True
 CUT[LETTER, [DIGIT, SIGN, APOSTROPHE]] = CUT[DIGIT, [LETTER, SIGN, APOSTROPHE]] = CUT[SIGN, [LETTER, DIGIT]] = True
@@ -54,6 +59,9 @@ class WordTokens:
     def _cuts(self, data: np.ndarray) -> np.ndarray:
         """Where a word may begin; words of the vocabulary that texts spell out, such as end marks, stay whole."""
         kind = KIND[data]
+        lead = np.flatnonzero(LETTER_LEAD[data[:-1]])
+        lead = lead[(data[lead] != 0xC3) | ((data[lead + 1] != 0x97) & (data[lead + 1] != 0xB7))]
+        kind[lead] = kind[lead + 1] = LETTER
         cuts = np.zeros(len(data), dtype=bool)
         cuts[1:] = CUT.ravel()[kind[:-1] * np.uint8(6) + kind[1:]]
         text = data.tobytes()
@@ -65,13 +73,15 @@ class WordTokens:
         return cuts
 
     def _ids_of(self, words: list[str]) -> list[bytes]:
-        known = self.known.get
-        new = [w for w in words if known(w) is None]
+        ids = list(map(self.known.get, words))
+        new = [w for w, i in zip(words, ids, strict=True) if i is None]
         if len(new) + len(self.known) > REMEMBERED_WORDS:
             self.known, new = {}, words
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((w, array("I", f.ids).tobytes()) for w, f in zip(new, found, strict=True))
-        ids = [self.known[w] for w in words]
+        for begin in range(0, len(new), NEW_WORDS):
+            some = new[begin:begin + NEW_WORDS]
+            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.known.update((w, array("I", f.ids).tobytes()) for w, f in zip(some, found, strict=True))
+        ids = [i if i is not None else self.known[w] for w, i in zip(words, ids, strict=True)]
         for word in new:
             if len(word) > REMEMBERED_LENGTH:
                 del self.known[word]

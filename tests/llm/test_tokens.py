@@ -5,11 +5,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
 from mentionlens.llm.piece_encoding import PieceCodec, decode_documents, encode_documents, encoding_digests
-from mentionlens.llm.token_files import read_token_counts, read_tokens, token_checksums, write_token_files
+from mentionlens.llm.token_files import WordTokens, read_token_counts, read_tokens, token_checksums, write_token_files
 from mentionlens.session import fresh_folder
 
 PARTS = ["a", "th", "e", " ", "  ", "the", " the", "▁", "\n", "\x00", "é", "ß", "😀", "1", "9", ".", "　", "한", "<s>", " \n", "x" * 70]
@@ -38,6 +39,18 @@ def test_documents_survive_the_round_trip(documents, tokenizer_dir):
     assert encoding_digests(documents(rows), path).count() == len(rows)
 
 
+def test_words_that_end_in_accented_letters_are_encoded_on_their_own(tokenizer_dir):
+    tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    words, rng = WordTokens(tokenizer), random.Random(3)
+    parts = ["été", "à", "ß", "ж", "я", "ѿ", "×", "÷", "ʿ", "\xa0", "½", "\u0301", "a", "7", "'s", "'", "!", " ", "  ", "\n"]
+    rows = ["été à Köß été", *("".join(rng.choices(parts, k=rng.randint(1, 20))) for _ in range(3000)), "é"]
+    ids, at = words.encode(pa.array(rows[:1]))
+    assert set(words.known) == {"été", " à", " Köß", " été"}
+    ids, at = words.encode(pa.array(rows))
+    for i, row in enumerate(rows):
+        assert ids[at[i]:at[i + 1]].tolist() == tokenizer.encode(row, add_special_tokens=False).ids
+
+
 def test_token_files_hold_every_id_in_order(spark, documents, tokenizer_dir):
     path, out = os.path.join(tokenizer_dir, "byte_bpe_50k.json"), fresh_folder(spark, "test-tokens")
     rows = [(i * 3, t) for i, t in enumerate(texts(80))] + [(-5, None)]
