@@ -86,6 +86,7 @@ def _frequent_table(texts: DataFrame, shingle_words: int, n_buckets: int) -> np.
                     yield from flush()
         if held:
             yield from flush()
+        release()
 
     most = max(1, MARKED_SHINGLES // n_buckets)
 
@@ -187,6 +188,7 @@ def _signed(texts: DataFrame, shingle_words: int, percent: int, table) -> DataFr
                     [part["doc_id"].cast(pa.int64()), pa.array(sets.counts), pa.array(keys.view(np.int64), mask=~full),
                      pa.array(singles, pa.list_(pa.int64())), pa.array(pairs, pa.list_(pa.int64())),
                      *map(pa.array, sketches.view(np.int64))], schema=schema)
+        release()
 
     return texts.mapInArrow(signed, "doc_id long, n_shingles long, key long, singles array<long>, pairs array<long>, "
                             + ", ".join(f"{name} long" for name in SKETCH))
@@ -226,6 +228,7 @@ def _packed(entries: DataFrame, n_buckets: int) -> DataFrame:
             if sum(len(x[0]) for x in held) > 2_000_000:
                 yield from flush()
         yield from flush()
+        release()
 
     return entries.mapInArrow(pack, "bucket int, " + ", ".join(f"{name} binary" for name in names))
 
@@ -418,4 +421,5 @@ def _sets(shingle_words: int):
                     [part["doc_id"].cast(pa.int64()),
                      pa.ListArray.from_arrays(pa.array(found.first, pa.int32()), pa.array(found.hashes.view(np.int64)))],
                     names=["doc_id", "shingles"])
+        release()
     return sets

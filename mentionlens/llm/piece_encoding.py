@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import heapq
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -68,6 +69,7 @@ class PieceCodec:
         if not all(WORD.fullmatch(BLANK + piece.lstrip(BLANK)) for piece in self.ids):
             raise ValueError("the model has a piece that reaches over two words")
         self.fits: dict[tuple[str, str], bool] = {}
+        self.word_ids: dict[str, bytes] = {}
         self.id_texts: dict[str, str] = {}
         self.decoded: dict[str, str] = {}
 
@@ -168,6 +170,21 @@ One pass of the automaton finds the pieces of all words, with a
         """Ids of a whole text, without begin or end ids."""
         return list(chain.from_iterable(map(self.ids_of, self.split(self.words_of(text)))))
 
+    def id_array(self, text: str) -> np.ndarray:
+        """Ids of a whole text, put together from those of its words."""
+        words = self.words_of(text)
+        new = set(words).difference(self.word_ids)
+        if len(new) + len(self.word_ids) > REMEMBERED_WORDS:
+            self.word_ids, new = {}, set(words)
+        new = list(new)
+        for word, pieces in zip(new, self.split(new), strict=True):
+            self.word_ids[word] = array("i", self.ids_of(pieces)).tobytes()
+        ids = np.frombuffer(b"".join(map(self.word_ids.__getitem__, words)), dtype=np.int32)
+        for word in new:
+            if len(word) > REMEMBERED_LENGTH:
+                del self.word_ids[word]
+        return ids
+
     def text_of(self, ids: list[int]) -> str:
         """The text that the ids stand for; bytes that are no UTF-8 become U+FFFD."""
         out = bytearray()
@@ -223,8 +240,7 @@ def encode_documents(documents: DataFrame, model_file: str, id_col: str = "doc_i
         codec = _codec(model.value)
         for batch in batches:
             for part in slices(batch):
-                ids = [np.fromstring(codec.text_parts(text or "")[1], dtype=np.int32, sep=",")
-                       for text in part["text"].to_pylist()]
+                ids = [codec.id_array(text or "") for text in part["text"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.list_(pa.int32()))],
                                                  names=["doc_id", "ids"])
 

@@ -30,6 +30,14 @@ def test_codec_equals_library(tokenizer_dir):
         assert codec.text_parts(text) == (len(ids), ",".join(map(str, ids)), library.decode(ids))
 
 
+def test_ids_are_remembered_without_their_text(tokenizer_dir):
+    path = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
+    codec, library = PieceCodec(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    for text in texts(500):
+        assert codec.id_array(text).tolist() == library.encode(text)
+    assert codec.word_ids and not codec.id_texts and not codec.decoded
+
+
 def test_documents_survive_the_round_trip(documents, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
     rows = [(i, t.replace("▁", "")) for i, t in enumerate(texts(60))] + [(900, None), (900, None)]
