@@ -37,7 +37,9 @@ WORD = re.compile(f"{BLANK}+[^{BLANK}]*")
 #: Words, and pairs of neighbouring pieces, remembered by one worker; these bound its memory.
 REMEMBERED_WORDS = 600_000
 REMEMBERED_LENGTH = 64
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_PAIRS = 300_000
+#: The same for ids alone: fewer, as other stages of a document pipeline need most of an executor's memory.
+REMEMBERED_IDS = 100_000
 
 
 class PieceCodec:
@@ -174,7 +176,7 @@ One pass of the automaton finds the pieces of all words, with a
         """Ids of a whole text, put together from those of its words."""
         words = self.words_of(text)
         new = set(words).difference(self.word_ids)
-        if len(new) + len(self.word_ids) > REMEMBERED_WORDS:
+        if len(new) + len(self.word_ids) > REMEMBERED_IDS:
             self.word_ids, new = {}, set(words)
         new = list(new)
         for word, pieces in zip(new, self.split(new), strict=True):

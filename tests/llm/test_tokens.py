@@ -38,6 +38,13 @@ def test_ids_are_remembered_without_their_text(tokenizer_dir):
     assert codec.word_ids and not codec.id_texts and not codec.decoded
 
 
+def test_remembered_ids_leave_memory_to_other_stages(tokenizer_dir):
+    codec = PieceCodec(os.path.join(tokenizer_dir, "piece_bpe_32k.model"))
+    for begin in range(0, 150_000, 1000):  # numbers stand for 150,000 different words
+        codec.id_array(" ".join(map(str, range(begin, begin + 1000))))
+        assert len(codec.word_ids) <= 100_000
+
+
 def test_documents_survive_the_round_trip(documents, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
     rows = [(i, t.replace("▁", "")) for i, t in enumerate(texts(60))] + [(900, None), (900, None)]
