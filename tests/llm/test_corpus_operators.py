@@ -167,3 +167,19 @@ def test_seldom_words_count_in_a_large_corpus(documents, monkeypatch, sent):
     second = np.log((0.6 * 4 / 4 + 0.4 * 5 / (8 + size)) / (0.6 * 4 / 5 + 0.4 * 6 / (n + size)))
     assert found[1] == pytest.approx(-(first + second) / 2)
     assert found[8] == pytest.approx(-first) and found[1] < 0 < found[9]
+
+
+def test_each_key_is_looked_up_once_in_ascending_order(monkeypatch):
+    searched = []
+
+    def search(keys, wanted, plain=np.searchsorted):
+        searched.append(wanted.tolist())
+        return plain(keys, wanted)
+
+    monkeypatch.setattr(np, "searchsorted", search)
+    keys = np.array([2, 5, 9], dtype=np.uint64)
+    at, known = cross_entropy._positions(keys, np.array([9, 2, 9, 12, 3, 2], dtype=np.uint64))
+    assert searched == [[2, 3, 9, 12]]
+    assert known.tolist() == [True, True, True, False, False, True] and at[known].tolist() == [2, 0, 2, 0]
+    nothing = np.zeros(0, dtype=np.uint64)
+    assert not cross_entropy._positions(nothing, keys)[1].any() and not len(cross_entropy._positions(keys, nothing)[0])
