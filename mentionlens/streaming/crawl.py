Monthly statistics stream: read and parse arriving lines once

Symptom: streaming_monthly_statistics parses every micro-batch twice, and reads its stored partial results twice for the final table.
Evidence: The plan of a batch held two scans: one for the line counters, one for the distinct entity ids, both over freshly parsed lines. The reader scanned the partials twice as well and joined the halves.
Fix: Each line gives one row for itself and one for each mention, and a single aggregate by month and entity id makes both kinds of partial rows, in the same format as before. The reader adds up all partials in one scan, without a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 551 -> 405 s, shuffle 0.81 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.74 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2023 -> 1306 s, shuffle 4.74 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 20.84 -> 16.37 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 552 -> 402 s, shuffle 0.81 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.74 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -92,21 +92,23 @@ def _partials(out_path: str, aggregate):
 
 
 def _month_partials(batch: DataFrame) -> DataFrame:
-    v = valid_lines(batch)
-    per_line = v.select("month", (F.col("entities_raw") == F.lit("null;")).alias("empty"),
-                        "mentions")
-    counters = per_line.groupBy("month").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sum(F.size("mentions")).cast("long").alias("n_mentions"),
-        F.count_if("empty").alias("n_lines_without_entities"))
-    ids = (per_line.select("month", F.explode("mentions.entity_id").alias("entity_id"))
-           .distinct())
-    # One table per batch: counter rows have a NULL entity_id, id rows NULL counters.
-    return counters.withColumn("entity_id", F.lit(None).cast("string")).unionByName(
-        ids.select("month", "entity_id",
-                   F.lit(None).cast("long").alias("n_lines"),
-                   F.lit(None).cast("long").alias("n_mentions"),
-                   F.lit(None).cast("long").alias("n_lines_without_entities")))
+    """Per month, a row of counters with a NULL entity_id, and one row with NULL counters for each entity.
+
+    Every line gives one row for itself and one for each of its mentions, so the
+    batch is read and parsed once.
+    """
+    per_line = valid_lines(batch).select("month", F.col("mentions.entity_id").alias("ids"),
+                                         (F.col("entities_raw") == F.lit("null;")).alias("empty"))
+    itself = F.array(F.lit(None).cast("string"))
+    rows = per_line.select("month", "empty", F.size("ids").alias("n_ids"),
+                           F.explode(F.concat(itself, "ids")).alias("entity_id"))
+
+    def total(value):
+        return F.sum(F.when(F.col("entity_id").isNull(), value)).cast("long")
+
+    return rows.groupBy("month", "entity_id").agg(
+        total(F.lit(1)).alias("n_lines"), total(F.col("n_ids")).alias("n_mentions"),
+        total(F.col("empty").cast("int")).alias("n_lines_without_entities"))
 
 
 def monthly_statistics_stream(lines: DataFrame, out_path: str, checkpoint_dir: str,
@@ -118,15 +120,9 @@ def monthly_statistics_stream(lines: DataFrame, out_path: str, checkpoint_dir: s
 
 def _combine_month_partials(p: DataFrame) -> DataFrame:
     """Fold many monthly partials into one, in the same row format."""
-    counters = p.where(F.col("entity_id").isNull()).groupBy("month").agg(
+    return p.groupBy("month", "entity_id").agg(
         F.sum("n_lines").alias("n_lines"), F.sum("n_mentions").alias("n_mentions"),
         F.sum("n_lines_without_entities").alias("n_lines_without_entities"))
-    ids = p.where(F.col("entity_id").isNotNull()).select("month", "entity_id").distinct()
-    return counters.withColumn("entity_id", F.lit(None).cast("string")).unionByName(
-        ids.select("month", "entity_id",
-                   F.lit(None).cast("long").alias("n_lines"),
-                   F.lit(None).cast("long").alias("n_mentions"),
-                   F.lit(None).cast("long").alias("n_lines_without_entities")))
 
 
 def _combine_daily_partials(p: DataFrame) -> DataFrame:
@@ -186,16 +182,10 @@ def compact_partials(spark: SparkSession, out_path: str, snapshots_path: str,
 def read_monthly_statistics(spark: SparkSession, out_path: str,
                             snapshots_path: str | None = None) -> DataFrame:
     """Current monthly statistics: snapshot and later partials added up."""
-    p = current_partials(spark, out_path, snapshots_path)
-    counters = p.where(F.col("entity_id").isNull()).groupBy("month").agg(
+    return _combine_month_partials(current_partials(spark, out_path, snapshots_path)).groupBy("month").agg(
         F.sum("n_lines").alias("n_lines"), F.sum("n_mentions").alias("n_mentions"),
+        F.count("entity_id").alias("n_entities"),
         F.sum("n_lines_without_entities").alias("n_lines_without_entities"))
-    ids = p.where(F.col("entity_id").isNotNull()).groupBy("month") \
-        .agg(F.count_distinct("entity_id").alias("n_entities"))
-    return (counters.join(ids, "month", "left")
-            .select("month", "n_lines", "n_mentions",
-                    F.coalesce("n_entities", F.lit(0).cast("long")).alias("n_entities"),
-                    "n_lines_without_entities"))
 
 
 def _daily_partials(batch: DataFrame) -> DataFrame:

@@ -111,3 +111,19 @@ def test_spam_stream_applies_a_large_lexicon_like_the_batch_job(spark):
     assert streamed == [(i, line) for i, _, _, line in rows if i in (2, 4)]
     for lex in (joined, Lexicons.from_lines(lexicon)):
         assert sorted(map(tuple, spam.filter_spam(lines, model, lex, 1 << 10).collect())) == streamed
+
+
+def test_monthly_statistics_read_arrivals_and_partials_once(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    # made-up lines: an empty entity id counts as an id, repeats count as mentions
+    _land(spark, f"{root}/landing", [*BATCHES[0], *BATCHES[1], _line(6, "Thu Dec 03 10:00:00 +0000 2015", "d::-1;a:A:-1;a:A:-1")])
+    partials = S._month_partials(spark.read.schema(S.CRAWL_SCHEMA).parquet(f"{root}/landing"))
+    december = {r.entity_id: (r.n_lines, r.n_mentions, r.n_lines_without_entities)
+                for r in partials.where("month = '2015-12'").collect()}
+    assert december == {None: (1, 3, 0), "": (None, None, None), "A": (None, None, None)}
+    partials.write.parquet(f"{root}/stats/batch_id=0")
+    stats = S.read_monthly_statistics(spark, f"{root}/stats")
+    assert {r.month: tuple(r)[1:] for r in stats.collect()} == {
+        "2015-10": (2, 2, 2, 1), "2015-11": (2, 3, 2, 0), "2015-12": (1, 3, 2, 0)}
+    for df in (partials, stats):
+        assert df._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
