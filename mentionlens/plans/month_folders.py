@@ -45,6 +45,8 @@ def restore_folders(spark: SparkSession, path: str, by: str, schema: str, stagin
 
     A folder that run left without rows was emptied, not removed.
     """
+    if not path_exists(spark, staging_path):
+        return
     staged = _read(spark, staging_path, f"run string, {schema}", fmt)
     folders = [(r[0], r[1]) for r in staged.select("run", by).distinct().collect()]  # one per run and month
     lost = {value: run for run, value in folders if not path_exists(spark, f"{path}/{by}={value}")}
@@ -65,9 +67,9 @@ def replace_folders(path: str, rows: DataFrame, values: list[str], by: str, stag
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
     _written(rows, run, by, fmt, "errorifexists")
     staged = _read(spark, run, schema, fmt)
-    filled = {r[0] for r in staged.select(by).distinct().collect()}
+    emptied = [value for value in values if not path_exists(spark, f"{run}/{by}={value}")]
     _written(staged, path, by, fmt, "overwrite")
-    for value in set(values) - filled:
+    for value in emptied:
         (staged.limit(0).drop(by).withColumn("part", F.lit("")).write.mode("overwrite").format(fmt)
          .options(partitionOverwriteMode="static", **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
          .partitionBy("part").save(f"{path}/{by}={value}"))
@@ -123,10 +125,13 @@ def current_versions(spark: SparkSession, archive_path: str) -> DataFrame:
 
 # --- erasure ------------------------------------------------------------------
 
-def _erase(spark: SparkSession, path: str, by: str, schema: str, is_author: Column, fmt: str, staging_path: str) -> None:
+def _erase(spark: SparkSession, path: str, by: str, schema: str, is_author: Column, fmt: str, staging_path: str,
+           folders: list[str] | None = None) -> None:
+    """Remove the author's rows from the given folders, or from all that hold any, which are then searched for."""
     restore_folders(spark, path, by, schema, staging_path, fmt)
     rows = _read(spark, path, schema, fmt)
-    folders = [r[0] for r in rows.where(is_author).select(by).distinct().collect()]
+    if folders is None:
+        folders = [r[0] for r in rows.where(is_author).select(by).distinct().collect()]
     kept = rows.where(F.col(by).isin(folders) & ~F.coalesce(is_author, F.lit(False)))
     replace_folders(path, kept, folders, by, staging_path, fmt)
 
@@ -153,13 +158,13 @@ def erase_author(spark: SparkSession, handle: str, archive_path: str, published_
     mine = F.coalesce(written_by("line", F.lit(handle)), F.lit(False))
     counts = (_read(spark, archive_path, archive, "parquet").groupBy("month")
               .agg(F.count_if(mine).alias("n_removed"), F.count_if(~mine).alias("n_left")).where("n_removed > 0"))
-    report = spark.createDataFrame(counts.collect(), counts.schema)  # at most one row for each month
+    months = counts.collect()  # at most one row for each month
     _erase(spark, quarantine_path, "reason", "line_id long, line string, reason string", written_by("line", F.lit(handle)),
            "parquet", f"{staging_path}/quarantine")
     _erase(spark, published_path, "month", "value string, month string",
            written_by("value", F.md5(F.lit(salt + handle).cast("binary"))), "text", f"{staging_path}/published")
-    _erase(spark, archive_path, "month", archive, mine, "parquet", f"{staging_path}/archive")
-    return report
+    _erase(spark, archive_path, "month", archive, mine, "parquet", f"{staging_path}/archive", [r.month for r in months])
+    return spark.createDataFrame(months, counts.schema)
 
 
 def current_post_versions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

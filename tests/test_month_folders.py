@@ -71,6 +71,18 @@ def test_erasure_leaves_everyone_else(spark, copies):
     assert month_folders.erase_author(spark, "nobody", *copies).collect() == [] and left(spark, copies) == KEPT
 
 
+def test_erasure_searches_each_copy_once(spark, copies, monkeypatch):
+    frame, searched = type(spark.range(0)), Counter()
+
+    def collect(df, plain=frame.collect):
+        searched.update({path for path in copies if any(path in file for file in df.inputFiles())})
+        return plain(df)
+
+    monkeypatch.setattr(frame, "collect", collect)
+    month_folders.erase_author(spark, "me", *copies)
+    assert searched == Counter(copies[:3])  # and nothing that the request has set aside
+
+
 @pytest.mark.parametrize("stop_at", range(1, 7))
 def test_a_stopped_erasure_is_completed_by_the_next(spark, copies, monkeypatch, tmp_path, stop_at):
     """The run stops before its n-th write; a folder that it was about to replace is already gone."""
