@@ -1,11 +1,14 @@
 """Search, scans and classifiers on small tables with odd rows."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from mentionlens.llm import compressed_language, cross_entropy, kd_search, license_scan, template_leaks, toxicity, url_filter
 from mentionlens.llm.samples import labelled_sample
+from mentionlens.session import checkpoint_root, local_path
 
 ODD = [(900, None), (901, ""), (902, " \n "), (903, "... 123 !!"), (904, "same text"), (904, "same text")]
 
@@ -183,3 +186,12 @@ def test_each_key_is_looked_up_once_in_ascending_order(monkeypatch):
     assert known.tolist() == [True, True, True, False, False, True] and at[known].tolist() == [2, 0, 2, 0]
     nothing = np.zeros(0, dtype=np.uint64)
     assert not cross_entropy._positions(nothing, keys)[1].any() and not len(cross_entropy._positions(keys, nothing)[0])
+
+
+def test_counts_and_target_texts_are_removed_once_the_models_are_stored(spark, documents):
+    folder = local_path(checkpoint_root(spark))
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    table = documents([(1, "comet orbit comet orbit"), (2, "butter sugar"), *ODD])
+    assert cross_entropy.cross_entropy_difference(table, table.where("doc_id = 1")).count() == 2 + len(ODD)
+    kept = {name.rpartition("-")[0] for name in set(os.listdir(folder)) - before}
+    assert "models" in kept and not kept & {"word-counts", "target-texts"}
